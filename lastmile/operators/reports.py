@@ -109,7 +109,7 @@ def attempt_log(t: Tables, delivery_id: int | None = None, n: int | None = 30) -
 def top_at_risk(t: Tables, as_of: str | None = None, n: int | None = 20) -> DataFrame:
     """First n rows of the at-risk list in its own order ('high' before 'critical')."""
     r = views.at_risk_deliveries(t, as_of, sort=False)
-    ranked = rank_top(r, views.AT_RISK_ORDER, n)
+    ranked = rank_top(r, views.at_risk_order(), n)
     return ranked.select(
         "rank", "order_id", "recipient_name", "deadline_date", "failed_attempts", "hours_until_deadline",
         "risk_level",

@@ -166,10 +166,12 @@ def at_risk_deliveries(t: Tables, as_of: str | None = None, sort: bool = True) -
             F.when(F.col("failed_attempts") >= 2, "critical").otherwise("high").alias("risk_level"),
         )
     )
-    return out.orderBy(*AT_RISK_ORDER) if sort else out
+    return out.orderBy(*at_risk_order()) if sort else out
 
 
-AT_RISK_ORDER = [F.col("risk_level").desc(), F.col("deadline_date").asc_nulls_first(), F.col("order_id")]
+def at_risk_order() -> list:
+    """Listing order of the at-risk view: label text descending, deadline (undated first), id."""
+    return [F.col("risk_level").desc(), F.col("deadline_date").asc_nulls_first(), F.col("order_id")]
 
 
 def customer_order_summary(t: Tables) -> DataFrame:
