@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastmile.operators import metrics, reports, views
+from lastmile.operators import metrics, quality, reports, views
+from lastmile.plans import ingest
 from lastmile.sources.tables import read_tables
 
 
@@ -191,3 +192,45 @@ def preference_list(spark: SparkSession, path: str) -> DataFrame:
 
 def post_load_row_counts(spark: SparkSession, path: str) -> DataFrame:
     return reports.post_load_row_counts(_t(spark, path))
+
+
+# Data quality
+def flag_high_value(spark: SparkSession, path: str) -> DataFrame:
+    return quality.flag_high_value(_t(spark, path).parcel_orders)
+
+
+def check_order_dates(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_order_dates(_t(spark, path).parcel_orders)
+
+
+def check_delivery_dates(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return quality.check_delivery_dates(t.deliveries, t.parcel_orders)
+
+
+def check_double_booking(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_double_booking(_t(spark, path).deliveries)
+
+
+def score_ratings(spark: SparkSession, path: str) -> DataFrame:
+    return quality.score_ratings(_t(spark, path).delivery_ratings)
+
+
+def check_columns(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_columns(_t(spark, path))
+
+
+def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_unique(_t(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_foreign_keys(_t(spark, path))
+
+
+def classify_orders(spark: SparkSession, path: str) -> DataFrame:
+    return quality.classify_orders(_t(spark, path))
+
+
+def ingest_domain_tables(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_domain_tables(spark, path)

@@ -143,7 +143,7 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "requires_signature": {"default": "false", "required": True},
         "requires_insurance": {"default": "false", "required": True},
         "surcharge_rate": {"default": "0", "required": True},
-        "allowed_vehicle_types": {"set_of": VEHICLE_TYPES},
+        "allowed_vehicle_types": {"default": "all_vehicle_types", "required": True, "set_of": VEHICLE_TYPES},
     },
     "customers": {
         "customer_id": {"required": True},
@@ -161,7 +161,7 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "customer_id": {"required": True},
         "preferred_time_slot": {"default": "anytime", "required": True, "enum": TIME_SLOTS},
         "contact_method": {"default": "any", "required": True, "enum": CONTACT_METHODS},
-        "max_daily_attempts": {"default": "3"},
+        "max_daily_attempts": {"default": "3", "required": True},
         "updated_at": {"default": "as_of", "required": True},
     },
     "vehicles": {
@@ -203,7 +203,7 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "attempt_number": {"default": "1", "required": True},
         "attempt_time": {"default": "as_of", "required": True},
         "failure_reason": {"required": True, "enum": FAILURE_REASONS},
-        "contact_attempted": {"default": "false"},
+        "contact_attempted": {"default": "false", "required": True},
     },
     "order_issues": {
         "issue_id": {"required": True},
@@ -217,9 +217,9 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
     "delivery_ratings": {
         "rating_id": {"required": True},
         "delivery_id": {"required": True},
-        "order_condition": {"default": "5"},
-        "driver_service": {"default": "5"},
-        "delivery_time": {"default": "5"},
+        "order_condition": {"default": "5", "required": True},
+        "driver_service": {"default": "5", "required": True},
+        "delivery_time": {"default": "5", "required": True},
         "rated_at": {"default": "as_of", "required": True},
     },
     "expenses": {
