@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastmile.operators import metrics, quality, reports, views
+from lastmile.operators import audit, metrics, quality, reports, views
 from lastmile.plans import ingest
 from lastmile.sources.tables import read_tables
 
@@ -234,3 +234,25 @@ def classify_orders(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_domain_tables(spark: SparkSession, path: str) -> DataFrame:
     return ingest.ingest_domain_tables(spark, path)
+
+
+# Audit log
+def _parsed_log(spark: SparkSession, path: str) -> DataFrame:
+    return audit.parse_audit_log(_t(spark, path).table("audit_log"))
+
+
+def parse_audit_log(spark: SparkSession, path: str) -> DataFrame:
+    return _parsed_log(spark, path)
+
+
+def search_audit_log(spark: SparkSession, path: str) -> DataFrame:
+    return audit.search_audit_log(_parsed_log(spark, path))
+
+
+def audit_level_counts(spark: SparkSession, path: str) -> DataFrame:
+    return audit.audit_level_counts(_parsed_log(spark, path))
+
+
+def login_lockouts(spark: SparkSession, path: str) -> DataFrame:
+    raw = _t(spark, path).table("audit_log")
+    return audit.login_lockouts(audit.login_attempts(audit.parse_audit_log(raw), raw))
