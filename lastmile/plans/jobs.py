@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastmile.operators import audit, metrics, quality, reports, views
 from lastmile.plans import ingest
+from lastmile.sources.store import new_run_dir
 from lastmile.sources.tables import read_tables
+from lastmile.streaming import audit_streams
 
 
 def _t(spark: SparkSession, path: str):
@@ -255,4 +257,15 @@ def audit_level_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def login_lockouts(spark: SparkSession, path: str) -> DataFrame:
     raw = _t(spark, path).table("audit_log")
-    return audit.login_lockouts(audit.login_attempts(audit.parse_audit_log(raw), raw))
+    return audit.login_lockouts(audit.login_attempts(audit.parse_audit_log(raw, keep_line=True)))
+
+
+# Streams over the audit log: the folder's audit_log Parquet file(s) are the arriving data.
+def stream_audit_log_ingest(spark: SparkSession, path: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_audit_log_ingest")
+    return audit_streams.stream_audit_log_ingest(spark, f"{path}/audit_log*.parquet", f"{run}/table", f"{run}/checkpoint")
+
+
+def stream_login_lockouts(spark: SparkSession, path: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_login_lockouts")
+    return audit_streams.stream_login_lockouts(spark, f"{path}/audit_log*.parquet", f"{run}/table", f"{run}/checkpoint")
