@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastmile.operators import audit, metrics, quality, reports, views
+from lastmile.operators import audit, metrics, notifications, quality, reports, views
 from lastmile.plans import ingest
+from lastmile.sources import exports, sql
 from lastmile.sources.store import new_run_dir
 from lastmile.sources.tables import read_tables
 from lastmile.streaming import audit_streams
@@ -269,3 +270,22 @@ def stream_audit_log_ingest(spark: SparkSession, path: str) -> DataFrame:
 def stream_login_lockouts(spark: SparkSession, path: str) -> DataFrame:
     run = new_run_dir(spark, "stream_login_lockouts")
     return audit_streams.stream_login_lockouts(spark, f"{path}/audit_log*.parquet", f"{run}/table", f"{run}/checkpoint")
+
+
+# Extracts, outbox and ad-hoc SQL
+def export_reports(spark: SparkSession, path: str) -> DataFrame:
+    return exports.export_reports(spark, _t(spark, path), new_run_dir(spark, "export_reports"))
+
+
+def export_invoices(spark: SparkSession, path: str) -> DataFrame:
+    return exports.export_invoices(_t(spark, path), new_run_dir(spark, "export_invoices"))
+
+
+def notifications_outbox(spark: SparkSession, path: str) -> DataFrame:
+    run = new_run_dir(spark, "notifications_outbox")
+    notifications.notifications_outbox(_t(spark, path)).write.parquet(run)
+    return spark.read.parquet(run)
+
+
+def run_sql(spark: SparkSession, path: str) -> DataFrame:
+    return sql.run_sql(_t(spark, path), sql.FLEET_LOAD_SQL, {"availability": "available"})
