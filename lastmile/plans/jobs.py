@@ -15,7 +15,7 @@ from lastmile.plans import ingest
 from lastmile.sources import exports, sql
 from lastmile.sources.store import new_run_dir
 from lastmile.sources.tables import read_tables
-from lastmile.streaming import audit_streams
+from lastmile.streaming import audit_streams, command_stream
 
 
 def _t(spark: SparkSession, path: str):
@@ -289,3 +289,10 @@ def notifications_outbox(spark: SparkSession, path: str) -> DataFrame:
 
 def run_sql(spark: SparkSession, path: str) -> DataFrame:
     return sql.run_sql(_t(spark, path), sql.FLEET_LOAD_SQL, {"availability": "available"})
+
+
+def stream_commands(spark: SparkSession, path: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_commands")
+    return command_stream.stream_commands(
+        spark, path, f"{path}/action_requests*.parquet", f"{run}/versions", f"{run}/checkpoint"
+    )

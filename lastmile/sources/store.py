@@ -37,19 +37,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+    """Materialise ``df`` as Parquet under the shared folder and continue from the written copy.
 
     Used where several later steps must see exactly the same rows, or where an iterative plan
-    would otherwise grow with each step. Reliable checkpoints survive a lost executor.
+    would otherwise grow with each step. The copy is a plain file scan, so nothing of the earlier
+    plan (lineage, inferred constraints) is carried on, and it survives a lost executor.
     """
     spark = df.sparkSession
-    try:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(f"{shared_root(spark)}/lastmile/checkpoints")
-    except Exception:
-        pass
-    return df.checkpoint(eager=True)
+    path = f"{shared_root(spark)}/lastmile/stable/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_version(df: DataFrame, run_dir: str, table: str) -> DataFrame:

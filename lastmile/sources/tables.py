@@ -30,6 +30,10 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.path, name, self.fmt)
         return self._frames[name]
 
+    def has(self, name: str) -> bool:
+        """True when the bundle already holds a frame for ``name`` (read or replaced)."""
+        return name in self._frames
+
     def rows(self, name: str) -> DataFrame:
         """The table with exact copies collapsed where the data may repeat rows."""
         df = self.table(name)
