@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from lastmile.functions.exprs import norm
 from lastmile.operators import mutations, workflows
 from lastmile.operators.mutations import max_id
+from lastmile.schema import FAILURE_REASONS
 from lastmile.sources.store import stable
 from lastmile.sources.tables import Tables
 
@@ -37,44 +38,82 @@ OUTCOME_SCHEMA = StructType([
 
 
 def _touched(t: Tables, reqs: DataFrame) -> DataFrame:
-    """(request_id, ord, key_type, key_id): the stored rows each request reads or writes."""
-    d = t.deliveries.select("delivery_id", F.col("order_id").alias("_d_order"), F.col("vehicle_id").alias("_d_vehicle"))
-    i = t.order_issues.select("issue_id", F.col("order_id").alias("_i_order"))
-    r = reqs.join(d, "delivery_id", "left").join(i, "issue_id", "left")
+    """(request_id, ord, key_type, key_id, reads, writes): the order ('o'), vehicle ('v') and
+    delivery status ('d') each request reads or writes, judged against the current tables.
+
+    A fail's outcome depends only on its reason and attempt number, so it is known up front: only
+    a give-up (3rd attempt or later) writes the delivery, its order and its vehicle. A completion
+    writes the order and vehicle only when the delivery is not already completed (or an earlier
+    give-up failed it). Refunds and resends read and write the issue's order.
+    """
+    d = t.deliveries.select(
+        "delivery_id", F.col("order_id").alias("_d_order"), F.col("vehicle_id").alias("_d_vehicle"),
+        F.coalesce(norm("status") == "completed", F.lit(False)).alias("_d_done"), F.lit(True).alias("_d_known"),
+    )
+    i = t.order_issues.select("issue_id", F.col("order_id").alias("_i_order"), F.lit(True).alias("_i_known"))
+    top = t.delivery_attempts.groupBy("delivery_id").agg(F.max("attempt_number").alias("_max_no"))
+    r = reqs.join(d, "delivery_id", "left").join(i, "issue_id", "left").join(top, "delivery_id", "left")
     k = F.col("kind")
+    fail_ok = (k == "fail") & F.col("_d_known").isNotNull() & norm("failure_reason").isin(*FAILURE_REASONS)
+    # Requests naming one delivery are few; both windows see one delivery's requests only.
+    per_delivery = Window.partitionBy("delivery_id").orderBy("request_id")
+    number = F.coalesce("_max_no", F.lit(0)) + F.sum(F.when(fail_ok, 1).otherwise(0)).over(
+        per_delivery.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    gives_up = fail_ok & ~norm("failure_reason").isin("refused", "damaged_on_arrival") & (number >= 3)
+    r = r.withColumn("_gives_up", gives_up)
+    r = r.withColumn(
+        "_first_give_up", F.min(F.when(F.col("_gives_up"), F.col("request_id"))).over(Window.partitionBy("delivery_id"))
+    )
+    completes = (k == "complete") & F.col("_d_known").isNotNull()
+    first_completion = completes & (~F.col("_d_done") | F.coalesce(F.col("_first_give_up") < F.col("request_id"), F.lit(False)))
+    returns = (k == "resolve") & F.col("_i_known").isNotNull() & norm("resolution").isin("refund", "resend")
+    moves_parent = F.col("_gives_up") | first_completion
     keys = F.array(
-        F.struct(F.lit("o").alias("t"), F.when(k == "assign", F.col("order_id"))
-                 .when(k.isin("fail", "complete"), F.col("_d_order")).when(k == "resolve", F.col("_i_order")).alias("id")),
+        F.struct(F.lit("o").alias("t"), F.when(k == "assign", F.col("order_id")).when(moves_parent, F.col("_d_order"))
+                 .when(returns, F.col("_i_order")).alias("id"), F.lit(True).alias("w")),
         F.struct(F.lit("v").alias("t"), F.when(k == "assign", F.col("vehicle_id"))
-                 .when(k.isin("fail", "complete"), F.col("_d_vehicle")).alias("id")),
-        F.struct(F.lit("d").alias("t"), F.when(k.isin("fail", "complete"), F.col("delivery_id")).alias("id")),
-        F.struct(F.lit("i").alias("t"), F.when(k == "resolve", F.col("issue_id")).alias("id")),
+                 .when(moves_parent, F.col("_d_vehicle")).alias("id"), F.lit(True).alias("w")),
+        F.struct(F.lit("d").alias("t"), F.when(completes | F.col("_gives_up"), F.col("delivery_id")).alias("id"),
+                 F.lit(True).alias("w")),
     )
     out = r.select("request_id", "ord", F.explode(keys).alias("_k"))
-    return out.select("request_id", "ord", F.col("_k.t").alias("key_type"), F.col("_k.id").alias("key_id")).filter(
-        F.col("key_id").isNotNull()
-    )
+    return out.select(
+        "request_id", "ord", F.col("_k.t").alias("key_type"), F.col("_k.id").alias("key_id"),
+        F.lit(True).alias("reads"), F.col("_k.w").alias("writes"),
+    ).filter(F.col("key_id").isNotNull())
 
 
 def _first_conflict(t: Tables, reqs: DataFrame) -> int | None:
     """Lowest request id that must not share a segment with some earlier request, or None."""
     keys = _touched(t, reqs)
-    # Rows per key are the few requests naming one order, vehicle, delivery or issue.
+    # Rows per key are the few requests naming one order, vehicle or delivery.
     w = Window.partitionBy("key_type", "key_id").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-    hit = keys.withColumn("_prev", F.max("ord").over(w)).filter(F.col("_prev") > F.col("ord"))
+    keys = keys.withColumn("_prev_w", F.max(F.when(F.col("writes"), F.col("ord"))).over(w)).withColumn(
+        "_prev_r", F.max(F.when(F.col("reads"), F.col("ord"))).over(w)
+    )
+    hit = keys.filter((F.col("_prev_w") > F.col("ord")) | (F.col("writes") & (F.col("_prev_r") > F.col("ord"))))
     max_d, max_i = max_id(t.deliveries, "delivery_id"), max_id(t.order_issues, "issue_id")
     k = F.col("kind")
     escalates = (k == "fail") & norm("failure_reason").isin("refused", "damaged_on_arrival")
     n_assign, n_escalate = reqs.agg(F.count_if(k == "assign"), F.count_if(escalates)).first()
+    known_d = t.deliveries.select("delivery_id", F.lit(True).alias("_dk"))
+    issues = t.order_issues.select(
+        "issue_id", F.lit(True).alias("_ik"), norm("severity").alias("_sev"), F.col("delivery_id").alias("_idl")
+    )
+    r = reqs.join(known_d, "delivery_id", "left").join(issues, "issue_id", "left")
     # Only ids that earlier requests of the log could still create count as "new".
-    flags = reqs.select(
+    flags = r.select(
         "request_id",
         (k == "assign").alias("_creates_d"),
-        (k.isin("fail", "complete") & F.col("delivery_id").between(max_d + 1, max_d + n_assign)).alias("_reads_new_d"),
-        (k == "fail").alias("_books"),
-        ((k == "resolve") & (norm("resolution") == "refund")).alias("_refund"),
+        (k.isin("fail", "complete") & F.col("_dk").isNull()
+         & F.col("delivery_id").between(max_d + 1, max_d + n_assign)).alias("_reads_new_d"),
+        ((k == "fail") & norm("failure_reason").isin(*FAILURE_REASONS)).alias("_books"),
+        ((k == "resolve") & F.col("_ik").isNotNull() & (norm("resolution") == "refund")
+         & F.col("_sev").isin("high", "critical") & F.col("_idl").isNotNull()).alias("_refund"),
         escalates.alias("_creates_i"),
-        ((k == "resolve") & F.col("issue_id").between(max_i + 1, max_i + n_escalate)).alias("_reads_new_i"),
+        ((k == "resolve") & F.col("_ik").isNull()
+         & F.col("issue_id").between(max_i + 1, max_i + n_escalate)).alias("_reads_new_i"),
     )
     g = flags.agg(
         F.min(F.when(F.col("_reads_new_d"), F.col("request_id"))).alias("rd"),
