@@ -110,3 +110,40 @@ def ingest_domain_tables(spark: SparkSession, source: str, out_dir: str | None =
     )
     summary.write.parquet(f"{out_dir}/validation")
     return spark.read.parquet(f"{out_dir}/validation")
+
+
+def bulk_load(t, table: str, rows: DataFrame, mode: str = "append", as_of: str | None = None):
+    """Load ``rows`` into ``table``: append to the current version or replace it (``truncate``).
+
+    Rows with a NULL id get new ids after the largest id in use, numbered in the order of their
+    columns. Every row is checked as in the ingest job: column rules, date and score rules, keys
+    (on append, against the stored rows too, whose lower ids win) and foreign keys against the
+    current parent tables. Rows that break a rule are skipped and reported. Returns an
+    ``Applied`` with (row_id, violation) per loaded row and the new table version.
+    """
+    from lastmile.functions.ranking import global_rank
+    from lastmile.operators.mutations import Applied, conform, max_id
+
+    if mode not in ("append", "truncate"):
+        raise ValueError("mode is 'append' or 'truncate'")
+    pk = PRIMARY_KEYS[table]
+    current = t.table(table) if mode == "append" else conform(rows.limit(0), table)
+    rows = conform(rows, table)
+    base = max_id(current, pk) if mode == "append" else 0
+    with_id = rows.filter(F.col(pk).isNotNull())
+    without = rows.filter(F.col(pk).isNull()).drop(pk)
+    if not without.isEmpty():
+        order = [F.col(c) for c in without.columns]
+        numbered = global_rank(without, order, pk, offset=max(base, max_id(with_id, pk)), dtype="long")
+        rows = with_id.unionByName(numbered.select(*rows.columns))
+    # Stored rows are scanned first, so an exact id clash keeps the stored row.
+    combined = current.unionByName(rows)
+    parents = {p: t.table(p) for c, _, p in FOREIGN_KEYS if c == table}
+    orders = t.table("parcel_orders") if table == "deliveries" else None
+    checked = validate_table(table, combined, parents, orders, as_of)
+    new_keys = rows.select(pk).distinct()
+    loaded = checked.join(new_keys, pk, "left_semi")
+    ok = _accepted_form(table, loaded.filter(F.col("violation").isNull()).drop("violation", "_pos"))
+    version = current.unionByName(ok.select(*current.columns)) if mode == "append" else ok
+    outcomes = loaded.select(F.col(pk).alias("row_id"), "violation")
+    return Applied(outcomes, {table: version})

@@ -132,18 +132,20 @@ TIME_SLOTS = ["morning", "afternoon", "evening", "anytime"]
 CONTACT_METHODS = ["call", "sms", "email", "any"]
 CATEGORY_NAMES = ["standard", "fragile", "high_value", "fragile_high_value", "refrigerated"]
 
-# Column rules per table, in column order: default (SQL literal filled into NULLs),
-# required (NOT NULL after defaults), enum (allowed values), max_len (VARCHAR length),
+# Column rules per table, in column order: default (filled into NULLs before checking; these
+# are the defaults a load applies: statuses, slot, contact method, severity, resolution, amount
+# and declared value 0, scores 5, attempt number 1, daily attempts 3, created/updated time
+# as_of), required (NOT NULL after defaults), enum (allowed values), max_len (VARCHAR length),
 # set_of (every array element must be one of these values).
 COLUMN_RULES: dict[str, dict[str, dict]] = {
     "order_categories": {
         "category_id": {"required": True},
         "category_name": {"required": True, "max_len": 50},
-        "max_delivery_hours": {"default": "48", "required": True},
-        "requires_signature": {"default": "false", "required": True},
-        "requires_insurance": {"default": "false", "required": True},
-        "surcharge_rate": {"default": "0", "required": True},
-        "allowed_vehicle_types": {"default": "all_vehicle_types", "required": True, "set_of": VEHICLE_TYPES},
+        "max_delivery_hours": {"required": True},
+        "requires_signature": {"required": True},
+        "requires_insurance": {"required": True},
+        "surcharge_rate": {"required": True},
+        "allowed_vehicle_types": {"required": True, "set_of": VEHICLE_TYPES},
     },
     "customers": {
         "customer_id": {"required": True},
@@ -151,8 +153,6 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "phone_number": {"required": True, "max_len": 15},
         "email": {"max_len": 100},
         "address": {"required": True},
-        "ward": {"max_len": 100},
-        "district": {"max_len": 100},
         "city": {"max_len": 50},
         "created_at": {"default": "as_of", "required": True},
     },
@@ -169,19 +169,19 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "vehicle_type": {"required": True, "enum": VEHICLE_TYPES},
         "license_plate": {"required": True, "max_len": 20},
         "availability": {"default": "available", "required": True, "enum": AVAILABILITY},
-        "max_weight_kg": {"default": "0", "required": True},
-        "can_carry_fragile": {"default": "true", "required": True},
+        "max_weight_kg": {"required": True},
+        "can_carry_fragile": {"required": True},
     },
     "parcel_orders": {
         "order_id": {"required": True},
         "customer_id": {"required": True},
         "category_id": {"required": True},
-        "order_date": {"default": "as_of", "required": True},
+        "order_date": {"required": True},
         "status": {"default": "pending", "required": True, "enum": ORDER_STATUS},
         "declared_value_vnd": {"default": "0", "required": True},
-        "weight_kg": {"default": "0", "required": True},
-        "is_fragile": {"default": "false", "required": True},
-        "is_high_value": {"default": "false", "required": True},
+        "weight_kg": {"required": True},
+        "is_fragile": {"required": True},
+        "is_high_value": {"required": True},
         "recipient_name": {"required": True, "max_len": 100},
         "recipient_phone": {"required": True, "max_len": 15},
         "delivery_address": {"required": True},
@@ -201,9 +201,9 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "attempt_id": {"required": True},
         "delivery_id": {"required": True},
         "attempt_number": {"default": "1", "required": True},
-        "attempt_time": {"default": "as_of", "required": True},
+        "attempt_time": {"required": True},
         "failure_reason": {"required": True, "enum": FAILURE_REASONS},
-        "contact_attempted": {"default": "false", "required": True},
+        "contact_attempted": {"required": True},
     },
     "order_issues": {
         "issue_id": {"required": True},
@@ -212,7 +212,7 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "reported_by": {"required": True, "enum": REPORTED_BY},
         "severity": {"default": "medium", "required": True, "enum": SEVERITY},
         "resolution": {"default": "pending", "required": True, "enum": RESOLUTIONS},
-        "reported_at": {"default": "as_of", "required": True},
+        "reported_at": {"required": True},
     },
     "delivery_ratings": {
         "rating_id": {"required": True},
@@ -220,14 +220,14 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "order_condition": {"default": "5", "required": True},
         "driver_service": {"default": "5", "required": True},
         "delivery_time": {"default": "5", "required": True},
-        "rated_at": {"default": "as_of", "required": True},
+        "rated_at": {"required": True},
     },
     "expenses": {
         "expense_id": {"required": True},
         "delivery_id": {"required": True},
         "expense_type": {"required": True, "enum": EXPENSE_TYPES},
         "amount": {"default": "0", "required": True},
-        "expense_date": {"default": "as_of_date", "required": True},
+        "expense_date": {"required": True},
         "created_at": {"default": "as_of", "required": True},
     },
 }

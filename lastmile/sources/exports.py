@@ -93,4 +93,5 @@ def export_invoices(t: Tables, out_dir: str, as_of: str | None = None) -> DataFr
         StructField("order_id", LongType()), StructField("field_order", IntegerType()),
         StructField("field", StringType()), StructField("value", StringType()),
     ])
-    return t.spark.read.schema(schema).option("header", True).csv(out_dir)
+    # Values are never NULL (missing names are written as ''), so no text stands for NULL on read.
+    return t.spark.read.schema(schema).option("header", True).option("nullValue", "\u0000").csv(out_dir)

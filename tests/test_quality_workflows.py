@@ -237,3 +237,20 @@ def test_global_rank_matches_sort(spark):
     got = [(r.k, r.id, r.rank) for r in ranked.orderBy("rank").collect()]
     want = sorted(rows, key=lambda x: (-x[0], x[1]))
     assert got == [(k, i, 101 + n) for n, (k, i) in enumerate(want)]
+
+
+def test_bulk_load_numbers_new_rows_and_skips_bad_ones(spark):
+    from lastmile.plans.ingest import bulk_load
+
+    t = bundle(spark, vehicles=[_vehicle(1, license_plate="51A-1"), _vehicle(2, license_plate="51A-2")])
+    new = table(spark, "vehicles", [
+        {"vehicle_id": 0, "vehicle_type": "van", "license_plate": "51a-1 ", "availability": "available",
+         "max_weight_kg": Decimal("1.00"), "can_carry_fragile": True},
+        {"vehicle_id": 0, "vehicle_type": "truck", "license_plate": "51A-9", "availability": None,
+         "max_weight_kg": Decimal("1.00"), "can_carry_fragile": True},
+    ]).withColumn("vehicle_id", F.lit(None).cast("long"))
+    out = bulk_load(t, "vehicles", new)
+    rows = {r.row_id: r.violation for r in out.outcomes.collect()}
+    assert rows == {3: None, 4: "duplicate:license_plate"}
+    version = {r.vehicle_id: r.availability for r in out.tables["vehicles"].collect()}
+    assert version == {1: "available", 2: "available", 3: "available"}
