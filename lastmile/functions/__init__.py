@@ -1,0 +1 @@
+"""Column expressions, exact global ranks and helpers for combining small results."""

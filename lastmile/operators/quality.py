@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
-from lastmile.functions.exprs import as_of_date, as_of_ts, fold, high_value, is_in, norm
+from lastmile.functions.exprs import as_of_date, as_of_ts, fold, high_value, is_in
 from lastmile.schema import (
     COLUMN_RULES,
     FOREIGN_KEYS,

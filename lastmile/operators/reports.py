@@ -16,7 +16,6 @@ from lastmile.functions.exprs import (
     as_of_date,
     date_lit,
     enum_rank,
-    fold,
     grouped_half_even,
     grouped_whole,
     is_in,
@@ -237,12 +236,17 @@ def customer_risk_matrix(t: Tables) -> DataFrame:
         F.sum(F.coalesce("_a", F.lit(0))).alias("_att"),
     )
     s = norm("status")
-    o = t.parcel_orders.select("order_id", "customer_id", "status", "declared_value_vnd").join(
-        per_order_d, "order_id", "left"
+    pending = t.order_issues.filter(is_in("resolution", "pending")).groupBy("order_id").agg(F.count(F.lit(1)).alias("_p"))
+    o = (
+        t.parcel_orders.select("order_id", "customer_id", "status", "declared_value_vnd")
+        .join(per_order_d, "order_id", "left")
+        .join(pending, "order_id", "left")
     )
     w = F.coalesce("_w", F.lit(1))
     per_cust = o.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(s == "delivered").alias("_delivered_orders"),
+        F.sum(F.coalesce("_p", F.lit(0))).alias("_pending"),
         F.sum(F.when(s == "delivered", w).otherwise(0)).alias("delivered"),
         F.sum(F.when(s == "failed", w).otherwise(0)).alias("failed"),
         F.sum(F.coalesce("_att", F.lit(0))).alias("total_attempts"),
@@ -250,7 +254,10 @@ def customer_risk_matrix(t: Tables) -> DataFrame:
         .alias("_value"),
     )
     c = t.customers.select("customer_id", "customer_name")
-    out = c.join(per_cust, "customer_id").join(_customer_scores(t), "customer_id", "left")
+    rate = metrics.success_rate(F.col("_delivered_orders"), F.col("total_orders"))
+    out = c.join(per_cust, "customer_id").withColumn("success_rate", rate).withColumn(
+        "risk_level", metrics.risk_label(F.col("success_rate"), F.col("_pending"))
+    )
     out = out.select(
         "customer_id", "customer_name",
         F.col("total_orders").cast(LongType()).alias("total_orders"),

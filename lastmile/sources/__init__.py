@@ -1,0 +1 @@
+"""Typed table scans, versioned writes, CSV exports and parameterised SQL."""
