@@ -40,10 +40,29 @@ QUERIES = {
     "customer_order_history": lambda t: reports.customer_order_history(t),
     "customer_risk_matrix": lambda t: reports.customer_risk_matrix(t),
     "dashboard_kpis": lambda t: reports.dashboard_kpis(t),
+    "current_schedule": lambda t: views.current_schedule(t),
+    "recent_orders": lambda t: reports.recent_orders(t),
+    "pending_queue": lambda t: reports.pending_queue(t),
+    "top_cost_orders": lambda t: reports.top_cost_orders(t),
+    "latest_failed_deliveries": lambda t: reports.latest_failed_deliveries(t),
+    "tracking_status": lambda t: reports.tracking_status(t),
+    "flag_high_value": lambda t: quality.flag_high_value(t.parcel_orders),
+    "score_ratings": lambda t: quality.score_ratings(t.delivery_ratings),
+    "classify_orders": lambda t: quality.classify_orders(t),
+    "report_kpis": lambda t: reports.report_kpis(t),
+    "vehicle_list": lambda t: reports.vehicle_list(t),
+    "order_list": lambda t: reports.order_list(t),
+    "deliveries_on_date": lambda t: reports.deliveries_on_date(t),
+    "preference_list": lambda t: reports.preference_list(t),
+    "customer_status_mix": lambda t: reports.customer_status_mix(t),
+    "check_foreign_keys": lambda t: quality.check_foreign_keys(t),
+    "invoices": lambda t: reports.invoices(t),
 }
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, Decimal):
         return str(v.normalize()) if v == v.to_integral() else f"{v:.6f}".rstrip("0")
     if isinstance(v, float):
