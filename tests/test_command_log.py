@@ -81,3 +81,30 @@ def test_segmented_log_equals_one_at_a_time(spark):
     for name in ["parcel_orders", "vehicles", "deliveries", "expenses", "order_issues"]:
         a, b = t_seg.table(name).drop("created_at"), t_one.table(name).drop("created_at")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_request_stream_restarts_without_repeating_effects(spark):
+    import tempfile
+
+    from lastmile.streaming import command_stream
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = _tables(spark)
+    for name in ["order_categories", "customers", "customer_preferences", "vehicles", "parcel_orders",
+                 "deliveries", "delivery_attempts", "order_issues", "delivery_ratings", "expenses"]:
+        t.table(name).write.parquet(f"{base}/{name}.parquet")
+    reqs = _requests(spark, seed=5, n=10)
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Second file repeats a request of the first (an exact copy) and arrives after a restart.
+    reqs.filter("request_id <= 6").coalesce(1).write.parquet(f"{src}/a")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    glob = f"{src}/*/*.parquet"
+    command_stream.stream_commands(spark, base, glob, f"{out}/v", f"{out}/ck", AS_OF)
+    reqs.filter("request_id >= 6").coalesce(1).write.parquet(f"{src}/b")
+    streamed = command_stream.stream_commands(spark, base, glob, f"{out}/v", f"{out}/ck", AS_OF)
+    _, batch = command_log.apply_requests(_tables(spark), reqs, AS_OF)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    store = command_stream.CommandStore(spark, f"{out}/v", base)
+    last = store.committed()[-1]
+    expenses = spark.read.parquet(f"{out}/v/v{last}/tables/expenses")
+    assert expenses.count() == expenses.select("expense_id").distinct().count()

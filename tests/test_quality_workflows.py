@@ -254,3 +254,45 @@ def test_bulk_load_numbers_new_rows_and_skips_bad_ones(spark):
     assert rows == {3: None, 4: "duplicate:license_plate"}
     version = {r.vehicle_id: r.availability for r in out.tables["vehicles"].collect()}
     assert version == {1: "available", 2: "available", 3: "available"}
+
+
+def test_ingest_rejects_children_of_rejected_parents(spark, tmp_path_factory):
+    from lastmile.plans.ingest import ingest_domain_tables
+
+    src = str(tmp_path_factory.mktemp("raw"))
+    t = bundle(
+        spark, order_categories=[dict(c, requires_signature=False, requires_insurance=False, surcharge_rate=Decimal("0"))
+                                 for c in CATEGORIES],
+        customers=[{"customer_id": 1, "customer_name": "C", "phone_number": "09",
+                                                        "address": "a", "created_at": ts("2025-01-01 00:00:00")}],
+        parcel_orders=[_order(1), _order(2, status="lost")],
+        deliveries=[{"delivery_id": d, "order_id": o, "vehicle_id": 1, "driver_name": "D",
+                     "scheduled_date": day("2025-06-27"), "status": "scheduled", "created_at": ts(AS_OF)}
+                    for d, o in [(10, 1), (20, 2)]],
+        vehicles=[_vehicle(1)],
+        expenses=[{"expense_id": e, "delivery_id": d, "expense_type": "fuel", "amount": None,
+                   "expense_date": day("2025-06-27"), "created_at": ts(AS_OF)} for e, d in [(1, 10), (2, 20)]],
+    )
+    for name in ["order_categories", "customers", "customer_preferences", "vehicles", "parcel_orders",
+                 "deliveries", "delivery_attempts", "order_issues", "delivery_ratings", "expenses"]:
+        t.table(name).write.parquet(f"{src}/{name}.parquet")
+    out = str(tmp_path_factory.mktemp("loaded"))
+    v = {(r.table_name, r.row_id): r.violation for r in ingest_domain_tables(spark, src, out + "/run").collect()}
+    assert v[("parcel_orders", 2)] == "enum:status" and v[("parcel_orders", 1)] is None
+    assert v[("deliveries", 20)] == "orphan:order_id" and v[("expenses", 2)] == "orphan:delivery_id"
+    assert v[("expenses", 1)] is None
+    amounts = spark.read.parquet(out + "/run/tables/expenses").collect()
+    assert [(r.expense_id, r.amount) for r in amounts] == [(1, Decimal("0.00"))]
+
+
+def test_report_extracts_round_trip(spark, small_dir, tmp_path_factory):
+    from lastmile.sources import exports
+    from lastmile.sources.tables import read_tables
+
+    out = str(tmp_path_factory.mktemp("extracts")) + "/x"
+    counts = {r.extract: r.rows_written for r in exports.export_reports(spark, read_tables(spark, small_dir), out).collect()}
+    assert set(counts) == set(exports.EXTRACT_NAMES)
+    orders = spark.read.option("header", True).csv(f"{out}/orders")
+    assert orders.count() == counts["orders"]
+    dates = [r.order_date for r in orders.collect()]
+    assert dates == sorted(dates, reverse=True)
