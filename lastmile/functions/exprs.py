@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 from lastmile.schema import AS_OF, HIGH_VALUE_THRESHOLD
 
 FOLD_COLLATION = "UNICODE_CI_AI_RTRIM"
-"""Text comparison without case, accents or trailing spaces, as the back office's collation."""
+"""Text comparison without case, accents or trailing spaces, as names and plates are compared in the back office."""
 
 
 def col(c: str | Column) -> Column:
@@ -49,7 +49,7 @@ def empty_to_null(c: str | Column) -> Column:
 
 
 def as_of_ts(as_of: str | _dt.datetime | None = None) -> Column:
-    """The reference moment as a TIMESTAMP_NTZ literal."""
+    """The evaluation moment (now, for a live report) as a TIMESTAMP_NTZ literal."""
     value = AS_OF if as_of is None else as_of
     if isinstance(value, _dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S")

@@ -1,4 +1,4 @@
--- Order history with the real attempt x issue fan-out the original screen produced.
+-- Order history counted through the real attempt x issue fan-out of its joins.
 SELECT o.customer_id, o.order_id, o.order_date, o.status AS order_status, o.declared_value_vnd, c.category_name,
        d.delivery_id, d.status AS delivery_status, d.scheduled_date,
        CAST(count(a.attempt_id) AS BIGINT) AS attempt_count, CAST(count(i.issue_id) AS BIGINT) AS issue_count

@@ -1,4 +1,4 @@
--- Risk matrix through the original order -> delivery -> attempt fan-out (weights arise from the joins).
+-- Risk matrix through the real order -> delivery -> attempt fan-out (the weights arise from the joins).
 WITH rate AS (
     SELECT c.customer_id,
            CAST(CASE WHEN count(o.order_id) = 0 THEN 0 ELSE

@@ -80,7 +80,7 @@ def requests_of(t: Tables, kind: str) -> DataFrame:
     return t.action_requests.filter(norm("kind") == F.lit(kind))
 
 
-# ---------------------------------------------------------------- complete (W7)
+# ---------------------------------------------------------------- complete
 
 def complete_deliveries(t: Tables, reqs: DataFrame | None = None, as_of: str | None = None) -> Applied:
     """Mark deliveries completed at ``as_of``.
@@ -119,7 +119,7 @@ def complete_deliveries(t: Tables, reqs: DataFrame | None = None, as_of: str | N
                    {"deliveries": deliveries, "parcel_orders": orders, "vehicles": vehicles})
 
 
-# ---------------------------------------------------------------- create and save (W8, W9)
+# ---------------------------------------------------------------- create and save
 
 def create_orders(t: Tables, forms: DataFrame | None = None, as_of: str | None = None) -> Applied:
     """Create orders from submitted forms, in form id order.
@@ -177,7 +177,7 @@ def save_customers(t: Tables, forms: DataFrame | None = None) -> Applied:
     return Applied(cleaned.select("customer_id", "code", *OPTIONAL_CUSTOMER_TEXT), {"customers": customers})
 
 
-# ---------------------------------------------------------------- upserts (W10, W11)
+# ---------------------------------------------------------------- upserts
 
 PREFERENCE_FIELDS = [
     "preferred_time_slot", "blackout_start", "blackout_end", "contact_method", "max_daily_attempts", "special_notes",
@@ -247,7 +247,7 @@ def upsert_ratings(t: Tables, saves: DataFrame | None = None) -> Applied:
     return Applied(out, {"delivery_ratings": out.select(*[f.name for f in SCHEMAS["delivery_ratings"].fields], "average_score")})
 
 
-# ---------------------------------------------------------------- appends (W12, W13)
+# ---------------------------------------------------------------- appends
 
 def add_vehicles(t: Tables, adds: DataFrame | None = None) -> Applied:
     """Register vehicles in id order: a plate is required and must not repeat an earlier added
@@ -280,7 +280,7 @@ def add_expenses(t: Tables, adds: DataFrame | None = None) -> Applied:
     return Applied(out.select("expense_id", "code", "amount", "description"), {"expenses": added})
 
 
-# ---------------------------------------------------------------- deletes (W14-W17)
+# ---------------------------------------------------------------- deletes
 
 def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))

@@ -28,7 +28,7 @@ from lastmile.sources.tables import Tables
 SCORES = ["order_condition", "driver_service", "delivery_time"]
 
 
-# ---------------------------------------------------------------- derived columns (C1, C5, C9)
+# ---------------------------------------------------------------- derived columns
 
 def flag_high_value(orders: DataFrame, mode: str = "insert") -> DataFrame:
     """High-value flag as the order triggers derive it.
@@ -98,7 +98,7 @@ def classify_orders(t: Tables) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- date and booking rules (C2-C4)
+# ---------------------------------------------------------------- date and booking rules
 
 def check_order_dates(orders: DataFrame) -> DataFrame:
     """Reject a deadline at or before the order date; NULL on either side passes."""
@@ -139,7 +139,7 @@ def check_double_booking(deliveries: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- column rules (C6)
+# ---------------------------------------------------------------- column rules
 
 def _default_value(kind: str, dtype, as_of: str | None) -> Column:
     if kind == "as_of":
@@ -221,7 +221,7 @@ def check_columns(t: Tables, as_of: str | None = None, tables: list[str] | None
     return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- keys (C7, C8)
+# ---------------------------------------------------------------- keys
 
 def _key_col(table: str, column: str) -> Column:
     dtype = SCHEMAS[table][column].dataType

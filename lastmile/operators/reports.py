@@ -185,7 +185,7 @@ def _issues_per_order(t: Tables) -> DataFrame:
 
 def customer_order_history(t: Tables, customer_id: int | None = None) -> DataFrame:
     """One row per order and each of its deliveries (NULL delivery when none), with counts as the
-    original screen showed them.
+    order-history screen shows them.
 
     That screen joined attempts and issues side by side, multiplying them: with a attempts on
     the delivery and i issues on the order it showed a x max(i,1) attempts and i x max(a,1)
@@ -223,7 +223,7 @@ def customer_status_mix(t: Tables, customer_id: int | None = None) -> DataFrame:
 def customer_risk_matrix(t: Tables) -> DataFrame:
     """Per customer with orders: order, outcome and attempt counts, value in millions, rate, risk.
 
-    The original report joined orders to deliveries to attempts before summing, so each order's
+    The matrix is defined over orders joined to deliveries to attempts before summing, so each order's
     delivered/failed flags and value are weighted by w = sum over its deliveries of
     max(attempts, 1), or 1 with no delivery. The weights are computed per order, not by fan-out.
     Sorted by risk label as text (descending), then failed, then id.

@@ -110,7 +110,7 @@ def failed_attempts_summary(t: Tables) -> DataFrame:
     """For failed deliveries: attempt count and latest facts per delivery *and* failure reason.
 
     The reason is a grouping key, so a delivery that failed for two reasons gives two rows, each
-    counting only its own attempts (the view's long-standing behaviour, kept on purpose).
+    counting only its own attempts (the summary is defined that way on purpose).
     """
     d = t.deliveries.filter(is_in("status", "failed")).select("delivery_id", "order_id")
     o = t.parcel_orders.select("order_id", "recipient_name", "recipient_phone", "delivery_address")
@@ -143,7 +143,7 @@ def at_risk_deliveries(t: Tables, as_of: str | None = None, sort: bool = True) -
 
     Open means status (trimmed, lower-cased) other than delivered, returned or failed. The label
     is 'critical' for 2+ attempts and 'high' otherwise: every listed row matches an earlier arm
-    of the original rule, so 'medium' never occurs. Because labels sort as text, descending order
+    of the labelling rule, so 'medium' never occurs. Because labels sort as text, descending order
     puts 'high' before 'critical'; that is the listing order.
     """
     o = t.parcel_orders.filter(~is_in("status", "delivered", "returned", "failed"))
@@ -177,7 +177,7 @@ def at_risk_order() -> list:
 def customer_order_summary(t: Tables) -> DataFrame:
     """Per customer: order counts by outcome, success % to one decimal and formatted total value.
 
-    A customer without orders has total 0 and NULL counts and rate (the summary's original
+    A customer without orders has total 0 and NULL counts and rate (the summary's defined
     behaviour, unlike the success-rate metric, which gives 0.0). Lowest success first.
     """
     s = norm("status")

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 AS_OF = "2025-06-30 18:00:00"
-"""Default reference moment; stands in for NOW() / CURDATE() of an interactive session."""
+"""Default evaluation moment; reports take it in place of the current time so results are repeatable."""
 
 HIGH_VALUE_THRESHOLD = 5_000_000
 """Declared value (VND) strictly above which an order is high value."""
