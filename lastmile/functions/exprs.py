@@ -93,11 +93,6 @@ def rate_pct(part: Column, whole: Column) -> Column:
     )
 
 
-def dedupe(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Collapse exact copies. With a key that identifies copies, hash only the key."""
-    return df.dropDuplicates([key]) if key else df.distinct()
-
-
 def rank_top(df: DataFrame, order: list[Column], n: int | None, name: str = "rank") -> DataFrame:
     """Rank rows 1.. by a total order and keep the first n.
 

@@ -130,7 +130,6 @@ RESOLUTIONS = ["resend", "refund", "partial_refund", "reinspect", "dismissed", "
 EXPENSE_TYPES = ["fuel", "toll", "handling", "insurance", "failed_attempt", "other"]
 TIME_SLOTS = ["morning", "afternoon", "evening", "anytime"]
 CONTACT_METHODS = ["call", "sms", "email", "any"]
-CATEGORY_NAMES = ["standard", "fragile", "high_value", "fragile_high_value", "refrigerated"]
 
 # Column rules per table, in column order: default (filled into NULLs before checking; these
 # are the defaults a load applies: statuses, slot, contact method, severity, resolution, amount

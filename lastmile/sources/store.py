@@ -47,14 +47,3 @@ def stable(df: DataFrame) -> DataFrame:
     path = f"{shared_root(spark)}/lastmile/stable/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def write_version(df: DataFrame, run_dir: str, table: str) -> DataFrame:
-    """Write one table version as Parquet under ``run_dir`` and return it read back."""
-    path = f"{run_dir}/{table}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def write_versions(tables: dict[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
-    return {name: write_version(df, run_dir, name) for name, df in tables.items()}

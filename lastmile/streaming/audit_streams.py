@@ -7,6 +7,7 @@ is written twice (the file sink commits each batch once in its metadata log).
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lastmile.operators import audit
+from lastmile.operators.audit import LOCKOUT_SCHEMA, lockout_step, sort_oldest_first
 from lastmile.schema import SCHEMAS
 
 
@@ -77,13 +79,13 @@ def _lockout_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
              "last_file": lf, "last_line_no": ln, "last_line": ll}
     else:
         s = {"fails": 0}
-    out, s = audit.lockout_step(audit.sort_oldest_first(rows), s)
+    out, s = lockout_step(sort_oldest_first(rows), s)
     # The count never expires by time alone, so the state is kept (no timeout).
     state.update((
         int(s.get("fails") or 0), _to_us(s.get("locked_at")), _to_us(s.get("last_time")),
         s.get("last_file"), s.get("last_line_no"), s.get("last_line"),
     ))
-    yield pd.DataFrame(out, columns=[f.name for f in audit.LOCKOUT_SCHEMA.fields])
+    yield pd.DataFrame(out, columns=[f.name for f in LOCKOUT_SCHEMA.fields])
 
 
 def stream_login_lockouts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -93,6 +95,8 @@ def stream_login_lockouts(spark: SparkSession, source: str, out_dir: str, checkp
     in line order; within a micro-batch they are applied in line order."""
     raw = read_log_stream(spark, source, max_files_per_trigger)
     attempts = audit.login_attempts(audit.parse_audit_log(raw, keep_line=True))
+    audit.ship_with_tasks(audit)
+    audit.ship_with_tasks(sys.modules[__name__])
     labelled = attempts.groupBy("username").applyInPandasWithState(
         _lockout_update, audit.LOCKOUT_SCHEMA, LOCKOUT_STATE, "append", GroupStateTimeout.NoTimeout
     )
