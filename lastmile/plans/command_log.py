@@ -136,7 +136,10 @@ def _outcomes(kind: str, applied: mutations.Applied) -> DataFrame:
 
 
 def _apply_segment(t: Tables, seg: DataFrame, kinds: set[str], as_of: str | None) -> tuple[Tables, list[DataFrame]]:
+    """Apply one conflict-free segment kind by kind; changed tables are materialised once, at the
+    end of the segment, which cuts the plan before the next segment builds on it."""
     outs = []
+    changed: set[str] = set()
     ops = {
         "assign": workflows.assign_deliveries, "fail": workflows.smart_reschedule,
         "complete": mutations.complete_deliveries, "resolve": workflows.resolve_issues,
@@ -147,11 +150,12 @@ def _apply_segment(t: Tables, seg: DataFrame, kinds: set[str], as_of: str | None
         reqs = seg.filter(F.col("kind") == kind)
         applied = ops[kind](t, reqs, as_of=as_of)
         outs.append(stable(_outcomes(kind, applied)))
-        new = {name: stable(df) for name, df in applied.tables.items()}
+        new = dict(applied.tables)
         if "delivery_rescheduled" in new and t.has("delivery_rescheduled"):
-            new["delivery_rescheduled"] = stable(t.table("delivery_rescheduled").unionByName(new["delivery_rescheduled"]))
+            new["delivery_rescheduled"] = t.table("delivery_rescheduled").unionByName(new["delivery_rescheduled"])
+        changed |= set(new)
         t = t.replace(**new)
-    return t, outs
+    return t.replace(**{name: stable(t.table(name)) for name in changed}), outs
 
 
 def apply_requests(t: Tables, reqs: DataFrame, as_of: str | None = None) -> tuple[Tables, DataFrame]:

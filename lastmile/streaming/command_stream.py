@@ -69,8 +69,7 @@ class CommandStore:
 
     def write(self, epoch: int, t: Tables, outcomes: DataFrame, requests: DataFrame) -> None:
         for name in CHANGED_TABLES:
-            if t.has(name):
-                t.table(name).write.mode("overwrite").parquet(f"{self.root}/v{epoch}/tables/{name}")
+            t.table(name).write.mode("overwrite").parquet(f"{self.root}/v{epoch}/tables/{name}")
         outcomes.write.mode("overwrite").parquet(f"{self.root}/v{epoch}/outcomes")
         requests.write.mode("overwrite").parquet(f"{self.root}/v{epoch}/requests")
         self.mark_done(epoch)
@@ -101,10 +100,9 @@ def apply_batch(store: CommandStore, batch: DataFrame, epoch: int, as_of: str |
     bounds = fresh.agg(F.min("request_id")).first()[0]
     applied_max = None if last is None else store.requests(last).agg(F.max("request_id")).first()[0]
     if bounds is None:
-        t, outcomes = store.tables(last), (store.outcomes(last) if last is not None else None)
-        if outcomes is None:
-            return
-    elif applied_max is None or bounds > applied_max:
+        # Nothing new: the latest committed version stays current.
+        return
+    if applied_max is None or bounds > applied_max:
         t, new_out = command_log.apply_requests(_with_reschedules(store.tables(last)), fresh, as_of)
         outcomes = new_out if last is None else store.outcomes(last).unionByName(new_out)
     else:
