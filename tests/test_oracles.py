@@ -57,6 +57,14 @@ QUERIES = {
     "customer_status_mix": lambda t: reports.customer_status_mix(t),
     "check_foreign_keys": lambda t: quality.check_foreign_keys(t),
     "invoices": lambda t: reports.invoices(t),
+    "expense_ledger": lambda t: reports.expense_ledger(t),
+    "delivery_list": lambda t: reports.delivery_list(t),
+    "attempt_log": lambda t: reports.attempt_log(t),
+    "issue_queue": lambda t: reports.issue_queue(t),
+    "delivery_cost_breakdown": lambda t: metrics.delivery_cost_breakdown(t),
+    "rating_summary": lambda t: reports.rating_summary(t),
+    "validate_assignments": lambda t: workflows.validate_assignments(t),
+    "customer_profile": lambda t: reports.customer_profile(t),
 }
 
 
