@@ -65,6 +65,11 @@ QUERIES = {
     "rating_summary": lambda t: reports.rating_summary(t),
     "validate_assignments": lambda t: workflows.validate_assignments(t),
     "customer_profile": lambda t: reports.customer_profile(t),
+    "customers_needing_attention": lambda t: reports.customers_needing_attention(t),
+    "customer_risk_overview": lambda t: reports.customer_risk_overview(t),
+    "customer_risk_counts": lambda t: reports.customer_risk_counts(t),
+    "post_load_row_counts": lambda t: reports.post_load_row_counts(t),
+    "delivery_timeline": lambda t: reports.delivery_timeline(t),
 }
 
 
