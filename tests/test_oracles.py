@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 import lastmile.operators
-from lastmile.operators import metrics, quality, reports, views, workflows
+from lastmile.operators import metrics, mutations, quality, reports, views, workflows
 from lastmile.schema import SCHEMAS
 from lastmile.sources.tables import read_tables
 
@@ -70,6 +70,16 @@ QUERIES = {
     "customer_risk_counts": lambda t: reports.customer_risk_counts(t),
     "post_load_row_counts": lambda t: reports.post_load_row_counts(t),
     "delivery_timeline": lambda t: reports.delivery_timeline(t),
+    "complete_deliveries": lambda t: mutations.complete_deliveries(t).outcomes,
+    "resolve_pending_issues": lambda t: workflows.resolve_pending_issues(t).outcomes,
+    "resolve_issues": lambda t: workflows.resolve_issues(t).outcomes,
+    "add_expenses": lambda t: mutations.add_expenses(t).outcomes,
+    "delete_orders": lambda t: mutations.delete_orders(t).outcomes,
+    "delete_preferences": lambda t: mutations.delete_preferences(t).outcomes,
+    "delete_deliveries": lambda t: mutations.delete_deliveries(t).outcomes,
+    "save_customers": lambda t: mutations.save_customers(t).outcomes,
+    "upsert_ratings": lambda t: mutations.upsert_ratings(t).outcomes,
+    "create_orders": lambda t: mutations.create_orders(t).outcomes,
 }
 
 
