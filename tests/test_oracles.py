@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 import lastmile.operators
-from lastmile.operators import metrics, mutations, quality, reports, views, workflows
+from lastmile.operators import audit, metrics, mutations, quality, reports, views, workflows
 from lastmile.schema import SCHEMAS
 from lastmile.sources.tables import read_tables
 
@@ -80,6 +80,12 @@ QUERIES = {
     "save_customers": lambda t: mutations.save_customers(t).outcomes,
     "upsert_ratings": lambda t: mutations.upsert_ratings(t).outcomes,
     "create_orders": lambda t: mutations.create_orders(t).outcomes,
+    "smart_reschedule": lambda t: workflows.smart_reschedule(t).outcomes,
+    "parse_audit_log": lambda t: audit.parse_audit_log(t.table("audit_log")),
+    "audit_level_counts": lambda t: audit.audit_level_counts(audit.parse_audit_log(t.table("audit_log"))),
+    "search_audit_log": lambda t: audit.search_audit_log(audit.parse_audit_log(t.table("audit_log"))),
+    "customer_search": lambda t: reports.customer_search(t),
+    "add_vehicles": lambda t: mutations.add_vehicles(t).outcomes,
 }
 
 
