@@ -86,6 +86,7 @@ QUERIES = {
     "search_audit_log": lambda t: audit.search_audit_log(audit.parse_audit_log(t.table("audit_log"))),
     "customer_search": lambda t: reports.customer_search(t),
     "add_vehicles": lambda t: mutations.add_vehicles(t).outcomes,
+    "auto_assign": lambda t: workflows.auto_assign(t).outcomes,
 }
 
 
