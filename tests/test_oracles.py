@@ -87,6 +87,7 @@ QUERIES = {
     "customer_search": lambda t: reports.customer_search(t),
     "add_vehicles": lambda t: mutations.add_vehicles(t).outcomes,
     "auto_assign": lambda t: workflows.auto_assign(t).outcomes,
+    "assign_deliveries": lambda t: workflows.assign_deliveries(t).outcomes,
 }
 
 
