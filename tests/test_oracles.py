@@ -88,6 +88,7 @@ QUERIES = {
     "add_vehicles": lambda t: mutations.add_vehicles(t).outcomes,
     "auto_assign": lambda t: workflows.auto_assign(t).outcomes,
     "assign_deliveries": lambda t: workflows.assign_deliveries(t).outcomes,
+    "login_lockouts": lambda t: audit.login_lockouts(audit.login_attempts(audit.parse_audit_log(t.table("audit_log"), True))),
 }
 
 
