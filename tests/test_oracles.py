@@ -16,6 +16,7 @@ import pytest
 import lastmile.operators
 from lastmile.operators import audit, metrics, mutations, quality, reports, views, workflows
 from lastmile.schema import SCHEMAS
+from lastmile.sources import exports, sql
 from lastmile.sources.tables import read_tables
 
 SQL_DIR = Path(lastmile.operators.__file__).parent
@@ -89,6 +90,9 @@ QUERIES = {
     "auto_assign": lambda t: workflows.auto_assign(t).outcomes,
     "assign_deliveries": lambda t: workflows.assign_deliveries(t).outcomes,
     "login_lockouts": lambda t: audit.login_lockouts(audit.login_attempts(audit.parse_audit_log(t.table("audit_log"), True))),
+    "export_invoices": lambda t: exports.invoice_sheets(t),
+    "run_sql": lambda t: sql.run_sql(t, sql.FLEET_LOAD_SQL, {"availability": "available"}),
+    "delete_customers": lambda t: mutations.delete_customers(t).outcomes,
 }
 
 
