@@ -93,6 +93,8 @@ QUERIES = {
     "export_invoices": lambda t: exports.invoice_sheets(t),
     "run_sql": lambda t: sql.run_sql(t, sql.FLEET_LOAD_SQL, {"availability": "available"}),
     "delete_customers": lambda t: mutations.delete_customers(t).outcomes,
+    "top_at_risk": lambda t: reports.top_at_risk(t),
+    "upsert_preferences": lambda t: mutations.upsert_preferences(t).outcomes,
 }
 
 
