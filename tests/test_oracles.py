@@ -95,6 +95,7 @@ QUERIES = {
     "delete_customers": lambda t: mutations.delete_customers(t).outcomes,
     "top_at_risk": lambda t: reports.top_at_risk(t),
     "upsert_preferences": lambda t: mutations.upsert_preferences(t).outcomes,
+    "check_unique": lambda t: quality.check_unique(t),
 }
 
 
