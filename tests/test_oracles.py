@@ -96,6 +96,7 @@ QUERIES = {
     "top_at_risk": lambda t: reports.top_at_risk(t),
     "upsert_preferences": lambda t: mutations.upsert_preferences(t).outcomes,
     "check_unique": lambda t: quality.check_unique(t),
+    "check_columns": lambda t: quality.check_columns(t),
 }
 
 
