@@ -15,6 +15,7 @@ import pytest
 
 import lastmile.operators
 from lastmile.operators import audit, metrics, mutations, quality, reports, views, workflows
+from lastmile.plans import ingest
 from lastmile.schema import SCHEMAS
 from lastmile.sources import exports, sql
 from lastmile.sources.tables import read_tables
@@ -97,6 +98,7 @@ QUERIES = {
     "upsert_preferences": lambda t: mutations.upsert_preferences(t).outcomes,
     "check_unique": lambda t: quality.check_unique(t),
     "check_columns": lambda t: quality.check_columns(t),
+    "ingest_domain_tables": lambda t: ingest.ingest_domain_tables(t.spark, t.path),
 }
 
 
