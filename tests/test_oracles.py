@@ -139,3 +139,12 @@ def test_query_matches_sql(spark, folder, duck, name):
     cols = [d[0] for d in want.description]
     assert ours.columns == cols
     assert _rows(ours.collect()) == _rows(want.fetchall())
+
+
+@pytest.mark.parametrize("keyword", ["nguyen", "van", "09", "tran thi"])
+def test_customer_search_keyword_matches_sql(spark, folder, duck, keyword):
+    ours = {r.customer_id for r in reports.customer_search(read_tables(spark, folder), keyword).collect()}
+    want = {r[0] for r in duck.execute(
+        "SELECT customer_id FROM customers WHERE strip_accents(lower(customer_name)) LIKE '%' || ? || '%' "
+        "OR strip_accents(lower(phone_number)) LIKE '%' || ? || '%'", [keyword, keyword]).fetchall()}
+    assert ours == want
