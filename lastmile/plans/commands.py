@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastmile.operators import mutations, workflows
 from lastmile.operators.mutations import Applied
-from lastmile.sources.store import new_run_dir
+from lastmile.sources.store import new_run_dir, scratch
 from lastmile.sources.tables import read_tables
 
 
@@ -25,7 +25,8 @@ def persist(spark: SparkSession, job: str, applied: Applied, run_dir: str | None
 
 
 def _run(spark: SparkSession, path: str, job: str, op, **kw) -> DataFrame:
-    return persist(spark, job, op(read_tables(spark, path), **kw))
+    with scratch(spark, job):
+        return persist(spark, job, op(read_tables(spark, path), **kw))
 
 
 def validate_assignments(spark: SparkSession, path: str) -> DataFrame:

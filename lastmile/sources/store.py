@@ -7,6 +7,7 @@ rerun never overwrites a version another reader may hold.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import uuid
 
@@ -36,6 +37,37 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/lastmile/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+SCRATCH_KEY = "spark.lastmile.scratchDir"
+
+
+@contextlib.contextmanager
+def scratch(spark: SparkSession, job: str):
+    """Give ``stable`` a fresh folder for the duration of one job run, and remove that folder
+    (and nothing else) when the run ends. Results meant to outlive the run must be written
+    elsewhere before the block exits."""
+    folder = f"{shared_root(spark)}/lastmile/scratch/{job}-{uuid.uuid4().hex[:12]}"
+    previous = spark.conf.get(SCRATCH_KEY, None)
+    spark.conf.set(SCRATCH_KEY, folder)
+    try:
+        yield folder
+    finally:
+        if previous is None:
+            spark.conf.unset(SCRATCH_KEY)
+        else:
+            spark.conf.set(SCRATCH_KEY, previous)
+        _remove_own_folder(spark, folder)
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    except Exception:
+        # Without JVM access (e.g. a remote session) the scratch folder is left for retention.
+        pass
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet under the shared folder and continue from the written copy.
 
@@ -44,6 +76,7 @@ def stable(df: DataFrame) -> DataFrame:
     plan (lineage, inferred constraints) is carried on, and it survives a lost executor.
     """
     spark = df.sparkSession
-    path = f"{shared_root(spark)}/lastmile/stable/{uuid.uuid4().hex}"
+    base = spark.conf.get(SCRATCH_KEY, None) or f"{shared_root(spark)}/lastmile/stable"
+    path = f"{base}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lastmile.plans import command_log
 from lastmile.schema import SCHEMAS
-from lastmile.sources.store import stable
+from lastmile.sources.store import scratch, stable
 from lastmile.sources.tables import Tables, read_tables
 
 CHANGED_TABLES = [
@@ -84,7 +84,13 @@ def _with_reschedules(t: Tables) -> Tables:
 
 
 def apply_batch(store: CommandStore, batch: DataFrame, epoch: int, as_of: str | None = None) -> None:
-    """Apply one micro-batch of requests; a no-op when this epoch is already committed."""
+    """Apply one micro-batch of requests; a no-op when this epoch is already committed.
+    Intermediate tables of the batch live in a scratch folder removed after the batch commits."""
+    with scratch(store.spark, f"stream_commands-{epoch}"):
+        _apply_batch(store, batch, epoch, as_of)
+
+
+def _apply_batch(store: CommandStore, batch: DataFrame, epoch: int, as_of: str | None) -> None:
     done = store.committed()
     if epoch in done:
         return
