@@ -46,3 +46,12 @@ def test_day_filter_and_columns_reach_the_scan(spark, small_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "scheduled_date" in line][0]
     assert "EqualTo(scheduled_date,2025-06-30)" in scan
     assert "notes" not in scan.split("ReadSchema")[1]
+
+
+@pytest.mark.parametrize("name", ["customer_order_summary", "customer_risk_level", "customer_risk_matrix"])
+def test_customer_aggregates_combine_before_the_shuffle(spark, small_dir, name):
+    """One sender holds a large share of orders: per-customer counts must be partially
+    aggregated on the map side, so the shuffle carries one row per customer and partition."""
+    plan = _plan(READ_ONLY[name](read_tables(spark, small_dir)))
+    assert "partial_count" in plan
+    assert "Window" not in plan
