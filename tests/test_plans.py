@@ -55,3 +55,10 @@ def test_customer_aggregates_combine_before_the_shuffle(spark, small_dir, name):
     plan = _plan(READ_ONLY[name](read_tables(spark, small_dir)))
     assert "partial_count" in plan
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("name", ["recent_orders", "pending_queue", "expense_ledger", "top_cost_orders", "attempt_log"])
+def test_listings_take_top_n_per_partition(spark, small_dir, name):
+    """First-n listings merge per-partition top-n rows instead of sorting the whole table."""
+    plan = _plan(getattr(reports, name)(read_tables(spark, small_dir)))
+    assert "TakeOrderedAndProject" in plan
