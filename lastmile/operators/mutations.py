@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
@@ -18,6 +18,7 @@ from lastmile.functions.exprs import as_of_date, as_of_ts, blank, empty_to_null,
 from lastmile.functions.ranking import global_rank
 from lastmile.operators.quality import SCORES, rating_average, score_ratings
 from lastmile.schema import SCHEMAS
+from lastmile.sources.store import stable
 from lastmile.sources.tables import Tables
 
 
@@ -157,6 +158,27 @@ def create_orders(t: Tables, forms: DataFrame | None = None, as_of: str | None =
     return Applied(outcomes, {"parcel_orders": t.parcel_orders.unionByName(conform(new_rows, "parcel_orders"))})
 
 
+def register_customers(t: Tables, forms: DataFrame | None = None, as_of: str | None = None) -> Applied:
+    """Register new customers from forms (form_id, customer_name, phone_number, address).
+
+    Name, phone and address are required. New ids follow the largest stored one in form_id order,
+    and stored customers stay as they are, also if a name or phone repeats. Without ``forms``,
+    every distinct recipient of the orders fills one in.
+    """
+    names = {"recipient_name": "customer_name", "recipient_phone": "phone_number", "delivery_address": "address"}
+    if forms is None:
+        forms = t.parcel_orders.groupBy(*names).agg(F.min("order_id").alias("form_id")).withColumnsRenamed(names)
+    filled = F.lit(True)
+    for c in names.values():
+        filled = filled & F.coalesce(F.col(c).rlike(r"(?U)[^\s]"), F.lit(False))
+    forms = stable(forms.withColumn("code", F.when(filled, "created").otherwise("missing_field")))
+    created = with_new_ids(forms.filter("code = 'created'"), [F.col("form_id")], "customer_id", max_id(t.customers, "customer_id"))
+    created = stable(created)
+    new = created.select("customer_id", *names.values(), as_of_ts(as_of).alias("created_at"))
+    outcomes = forms.select("form_id", "code").join(created.select("form_id", "customer_id"), "form_id", "left")
+    return Applied(outcomes, {"customers": t.customers.unionByName(conform(new, "customers"))})
+
+
 OPTIONAL_CUSTOMER_TEXT = ["email", "ward", "district", "city", "notes"]
 
 
@@ -179,6 +201,23 @@ def save_customers(t: Tables, forms: DataFrame | None = None) -> Applied:
 
 # ---------------------------------------------------------------- upserts
 
+def on_top_of(
+    stored: DataFrame, saves: DataFrame | None, owner: str, pk: str, owners: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Saves to apply in order, and the stored rows they leave alone.
+
+    Saves of unknown owners are ignored. An owner's first stored row comes before its saves
+    (``_given`` 0, then 1). Without ``saves`` the stored rows are the saves and none are left alone.
+    """
+    known = owners.select(owner).distinct()
+    if saves is None:
+        return stored.join(known, owner, "left_semi").withColumn("_given", F.lit(0)), stored.limit(0)
+    saves = saves.join(known, owner, "left_semi").withColumn("_given", F.lit(1))
+    target = stored.join(saves.select(owner), owner, "left_semi").groupBy(owner).agg(F.min(pk).alias(pk)).select(pk)
+    before = stored.join(target, pk, "left_semi").withColumn("_given", F.lit(0))
+    return before.unionByName(saves, allowMissingColumns=True), stored.join(target, pk, "left_anti")
+
+
 PREFERENCE_FIELDS = [
     "preferred_time_slot", "blackout_start", "blackout_end", "contact_method", "max_daily_attempts", "special_notes",
 ]
@@ -191,13 +230,11 @@ def upsert_preferences(t: Tables, saves: DataFrame | None = None) -> Applied:
     first preference_id. updated_at moves to a save's own time only when some field changed
     (NULL equals NULL), so the final updated_at is that of the last changing save. Each save is
     compared with the one before it for the same customer, since every save overwrites all six.
+    Given ``saves`` go on top of the stored rows: the customer's first one takes them, all others
+    stay. Without ``saves`` the stored rows are the saves.
     """
-    from pyspark.sql import Window
-
-    saves = (t.customer_preferences if saves is None else saves).join(
-        t.customers.select("customer_id"), "customer_id", "left_semi"
-    )
-    order = [F.col("updated_at"), F.col("preference_id")]
+    saves, kept = on_top_of(t.customer_preferences, saves, "customer_id", "preference_id", t.customers)
+    order = [F.col("_given"), F.col("updated_at"), F.col("preference_id")]
     # Saves of one customer are few; the window sees one customer's saves only.
     w = Window.partitionBy("customer_id").orderBy(*order)
     prev_same = F.lit(True)
@@ -216,7 +253,8 @@ def upsert_preferences(t: Tables, saves: DataFrame | None = None) -> Applied:
         "customer_id", "preference_id", *[F.col(f"_last.{c}").alias(c) for c in PREFERENCE_FIELDS],
         F.coalesce("_changed_time", "_first_time").alias("updated_at"),
     )
-    return Applied(out, {"customer_preferences": conform(out, "customer_preferences")})
+    version = conform(kept, "customer_preferences").unionByName(conform(out, "customer_preferences"))
+    return Applied(out, {"customer_preferences": version})
 
 
 def upsert_ratings(t: Tables, saves: DataFrame | None = None) -> Applied:
@@ -224,52 +262,58 @@ def upsert_ratings(t: Tables, saves: DataFrame | None = None) -> Applied:
 
     Saves for a missing delivery or with a score outside 1-5 (NULL scores take 5) are ignored.
     The first accepted save keeps its rating_id and rated_at; the last one supplies the scores
-    and comment; the average is recomputed from the final scores.
+    and comment; the average is recomputed from the final scores. Given ``saves`` go on top of the
+    stored rows as in :func:`upsert_preferences`.
     """
-    saves = t.delivery_ratings if saves is None else saves
+    saves, kept = on_top_of(t.delivery_ratings, saves, "delivery_id", "rating_id", t.deliveries)
     filled = saves.select(
-        "rating_id", "delivery_id", *[F.coalesce(F.col(s), F.lit(5)).alias(s) for s in SCORES], "comment", "rated_at"
+        "_given", "rating_id", "delivery_id", *[F.coalesce(F.col(s), F.lit(5)).alias(s) for s in SCORES], "comment", "rated_at"
     )
     checked = score_ratings(filled).select("rating_id", "violation")
-    ok = filled.join(checked, "rating_id").filter(F.col("violation").isNull()).join(
-        t.deliveries.select("delivery_id"), "delivery_id", "left_semi"
-    )
+    ok = filled.join(checked.dropDuplicates(["rating_id"]), "rating_id").filter(F.col("violation").isNull())
+    order = F.struct("_given", "rating_id")
     agg = ok.groupBy("delivery_id").agg(
-        F.min("rating_id").alias("rating_id"),
-        F.min_by("rated_at", "rating_id").alias("rated_at"),
-        F.max_by(F.struct(*SCORES, "comment"), "rating_id").alias("_last"),
+        F.min(order)["rating_id"].alias("rating_id"),
+        F.min_by("rated_at", order).alias("rated_at"),
+        F.max_by(F.struct(*SCORES, "comment"), order).alias("_last"),
     )
     out = agg.select(
         "delivery_id", "rating_id", *[F.col(f"_last.{s}").alias(s) for s in SCORES],
         rating_average([F.col(f"_last.{s}") for s in SCORES]).alias("average_score"),
         F.col("_last.comment").alias("comment"), "rated_at",
     )
-    return Applied(out, {"delivery_ratings": out.select(*[f.name for f in SCHEMAS["delivery_ratings"].fields], "average_score")})
+    columns = [*[f.name for f in SCHEMAS["delivery_ratings"].fields], "average_score"]
+    kept = kept.withColumn("average_score", rating_average([F.coalesce(s, F.lit(5)) for s in SCORES])).select(*columns)
+    return Applied(out, {"delivery_ratings": kept.unionByName(out.select(*columns))})
 
 
 # ---------------------------------------------------------------- appends
 
 def add_vehicles(t: Tables, adds: DataFrame | None = None) -> Applied:
     """Register vehicles in id order: a plate is required and must not repeat an earlier added
-    vehicle's plate (compared without case, accents or trailing spaces)."""
+    vehicle's plate (compared without case, accents or trailing spaces), nor one in the stored fleet,
+    which stays as it is. Without ``adds`` the fleet itself is registered anew."""
+    stored = t.vehicles if adds is not None else t.vehicles.limit(0)
     adds = t.vehicles if adds is None else adds
     has_plate = ~blank("license_plate")
     keyed = adds.withColumn("_plate", fold("license_plate"))
+    fleet = stored.select(fold("license_plate").alias("_plate"), F.lit(True).alias("_taken")).distinct()
     first = keyed.filter(has_plate).groupBy("_plate").agg(F.min("vehicle_id").alias("_first"))
-    j = keyed.join(first, "_plate", "left")
+    j = keyed.join(first, "_plate", "left").join(fleet, "_plate", "left")
     code = (
         F.when(~has_plate, "missing_plate")
-        .when(F.col("vehicle_id") != F.col("_first"), "duplicate_plate")
+        .when(F.coalesce("_taken", F.col("vehicle_id") != F.col("_first")), "duplicate_plate")
         .otherwise("added")
     )
     out = j.withColumn("code", code)
     added = conform(out.filter(F.col("code") == "added"), "vehicles")
-    return Applied(out.select("vehicle_id", "code"), {"vehicles": added})
+    return Applied(out.select("vehicle_id", "code"), {"vehicles": conform(stored, "vehicles").unionByName(added)})
 
 
 def add_expenses(t: Tables, adds: DataFrame | None = None) -> Applied:
     """Append expense lines to existing deliveries: amounts must be non-negative (NULL is 0) and
-    an empty or blank description is stored as NULL."""
+    an empty or blank description is stored as NULL. Stored lines stay as they are."""
+    stored = t.expenses if adds is not None else t.expenses.limit(0)
     adds = t.expenses if adds is None else adds
     a = adds.withColumn("amount", F.coalesce("amount", F.lit(0).cast(DecimalType(12, 2))).cast(DecimalType(12, 2)))
     a = a.withColumn("description", empty_to_null("description"))
@@ -277,7 +321,7 @@ def add_expenses(t: Tables, adds: DataFrame | None = None) -> Applied:
     code = F.when(F.col("_known").isNull(), "unknown_delivery").when(F.col("amount") < 0, "negative_amount").otherwise("added")
     out = a.withColumn("code", code)
     added = conform(out.filter(F.col("code") == "added"), "expenses")
-    return Applied(out.select("expense_id", "code", "amount", "description"), {"expenses": added})
+    return Applied(out.select("expense_id", "code", "amount", "description"), {"expenses": conform(stored, "expenses").unionByName(added)})
 
 
 # ---------------------------------------------------------------- deletes
@@ -337,7 +381,7 @@ def delete_preferences(t: Tables, ids: DataFrame | None = None) -> Applied:
 
 
 def delete_deliveries(t: Tables, ids: DataFrame | None = None) -> Applied:
-    """Delete deliveries that have no expenses; attempts and ratings cascade and issues are
+    """Delete deliveries that have no expenses; attempts, ratings and date changes cascade and issues are
     unlinked (their delivery_id becomes NULL)."""
     ids = ids if ids is not None else t.deliveries.select("delivery_id").distinct()
     j = (
@@ -360,7 +404,10 @@ def delete_deliveries(t: Tables, ids: DataFrame | None = None) -> Applied:
         F.when(F.col("_gone"), F.lit(None).cast(LongType())).otherwise(F.col("delivery_id")).alias("delivery_id")
         if c == "delivery_id" else F.col(c) for c in t.order_issues.columns
     ])
+    moves = t.delivery_rescheduled.withColumnRenamed("original_delivery_id", "delivery_id").join(
+        gone, "delivery_id", "left_anti").withColumnRenamed("delivery_id", "original_delivery_id")
     return Applied(out, {
+        "delivery_rescheduled": conform(moves, "delivery_rescheduled"),
         "deliveries": t.deliveries.join(gone, "delivery_id", "left_anti"),
         "delivery_attempts": t.delivery_attempts.join(gone, "delivery_id", "left_anti"),
         "delivery_ratings": t.delivery_ratings.join(gone, "delivery_id", "left_anti"),

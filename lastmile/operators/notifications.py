@@ -11,18 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastmile.functions.exprs import is_in, norm
+from lastmile.functions.exprs import blank, is_in, norm
 from lastmile.sources.tables import Tables
 
 # Message texts, unaccented as the SMS gateway expects.
-DEFAULT_NAME = "Quy khach"
-SLOT_LABELS = {
-    "morning": "Sang (7-12h)",
-    "afternoon": "Chieu (12-17h)",
-    "evening": "Toi (17-21h)",
-    "anytime": "Bat ky luc nao",
-}
-ANY_SLOT_LABEL = "Bat ky"
+NO_NAME = "ban"
+HOURS = {"morning": "buoi sang", "afternoon": "buoi chieu", "evening": "buoi toi"}
 
 
 def _s(c: Column) -> Column:
@@ -30,40 +24,24 @@ def _s(c: Column) -> Column:
 
 
 def message(event: str, oid: Column, name: Column, **f: Column) -> tuple[Column, Column]:
-    """Title and body of one event type, with the customer name defaulting to 'Quy khach'."""
-    who = F.coalesce(name, F.lit(DEFAULT_NAME))
+    """Title and body of one event: what happened to the parcel and what comes next.
+
+    A missing or blank name is replaced by a plain form of address, and an event without a text of
+    its own gets a general one.
+    """
+    say = lambda text, *values: F.format_string(text, *values)
+    hello = say("Chao %s! ", F.when(blank(name), NO_NAME).otherwise(F.trim(name)))
     if event == "assigned":
-        return (
-            F.format_string("Don #%s — Tim tai xe", _s(oid)),
-            F.format_string(
-                "Kinh gui %s,\nDon hang #%s da duoc phan cong.\nTai xe: %s | Ngay giao: %s\n"
-                "Trang thai: Tim tai xe -> Dang di giao.",
-                who, _s(oid), F.coalesce(f["driver"], F.lit("N/A")), _s(f["date"]),
-            ),
-        )
+        driver = F.when(blank(f["driver"]), "Tai xe").otherwise(say("Tai xe %s", f["driver"]))
+        return say("Buu kien %s: da co tai xe", _s(oid)), F.concat(hello, driver, say(" se mang buu kien %s den vao ngay %s.", _s(oid), _s(f["date"])))
     if event == "rescheduled":
-        labels = F.create_map(*[F.lit(x) for kv in SLOT_LABELS.items() for x in kv])
-        slot = F.coalesce(F.element_at(labels, F.coalesce(norm(f["slot"]), F.lit("anytime"))), F.lit(ANY_SLOT_LABEL))
-        return (
-            F.format_string("Len lich lai don #%s", _s(oid)),
-            F.format_string(
-                "Kinh gui %s,\nDon #%s chua giao duoc do: %s\nHe thong da len lich lai: %s\nGio giao: %s",
-                who, _s(oid), _s(f["reason"]), _s(f["new_time"]), slot,
-            ),
-        )
+        hours = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in HOURS.items() for x in kv]), F.coalesce(norm(f["slot"]), F.lit(""))), F.lit("trong ngay"))
+        return say("Buu kien %s: doi ngay giao", _s(oid)), F.concat(hello, say("Lan giao vua roi khong thanh (%s). Chung toi se quay lai luc %s, %s.", _s(f["reason"]), _s(f["new_time"]), hours))
     if event == "delivered":
-        return (
-            F.format_string("Don #%s giao thanh cong!", _s(oid)),
-            F.format_string("Kinh gui %s,\nDon hang #%s da duoc giao thanh cong!\nThoi gian: %s",
-                            who, _s(oid), _s(f["time"])),
-        )
+        return say("Buu kien %s: da den noi", _s(oid)), F.concat(hello, say("Nguoi nhan da cam buu kien %s luc %s. Cam on ban.", _s(oid), _s(f["time"])))
     if event == "escalated":
-        return (
-            F.format_string("Don #%s can xu ly", _s(oid)),
-            F.format_string("Kinh gui %s,\nDon #%s gap su co: %s\nBo phan CSKH se lien he trong 24h.",
-                            who, _s(oid), _s(f["reason"])),
-        )
-    raise ValueError(f"unknown event {event}")
+        return say("Buu kien %s: dang kiem tra", _s(oid)), F.concat(hello, say("Tai xe bao van de voi buu kien %s (%s). Nhan vien se goi cho ban.", _s(oid), _s(f["reason"])))
+    return say("Buu kien %s: tin moi", _s(oid)), F.concat(hello, say("Buu kien %s vua duoc cap nhat.", _s(oid)))
 
 
 def notifications_outbox(t: Tables) -> DataFrame:

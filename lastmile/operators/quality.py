@@ -259,11 +259,18 @@ def positioned(df: DataFrame) -> DataFrame:
     return df.withColumn("_pos", F.monotonically_increasing_id()).groupBy(*cols).agg(F.min("_pos").alias("_pos"))
 
 
+def key_positions(df: DataFrame, table: str) -> DataFrame:
+    """As :func:`positioned`, with only the id and key columns; a hash tells rows apart."""
+    columns = list(dict.fromkeys([PRIMARY_KEYS[table], *(c for key in UNIQUE_KEYS.get(table, []) for c in key)]))
+    narrow = df.select(*columns, F.xxhash64(*df.columns).alias("_row"), F.monotonically_increasing_id().alias("_pos"))
+    return narrow.groupBy(*columns, "_row").agg(F.min("_pos").alias("_pos"))
+
+
 def check_unique(t: Tables, tables: list[str] | None = None) -> DataFrame:
     """Rows that break a primary or unique key, one row per losing row and key."""
     names = tables or list(COLUMN_RULES)
     parts = [
-        unique_losers(n, positioned(t.table(n))).select(
+        unique_losers(n, key_positions(t.table(n), n)).select(
             F.lit(n).alias("table_name"), "row_id", "key_name", "kept_row_id"
         )
         for n in names

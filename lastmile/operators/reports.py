@@ -366,7 +366,7 @@ def delivery_timeline(t: Tables, delivery_id: int | None = None,
     """Event list per delivery in four blocks that are not interleaved by time:
     1 assignment, 2 failed attempts by time, 3 reschedules by time, 4 current status.
 
-    ``reschedules`` holds rows written by the rescheduling workflow; the stored tables have none.
+    ``reschedules`` replaces the stored reschedule rows, e.g. by those a workflow has just written.
     Events of one delivery are numbered by a window over that delivery only.
     """
     d = t.deliveries.join(t.vehicles.select("vehicle_id"), "vehicle_id")
@@ -385,24 +385,18 @@ def delivery_timeline(t: Tables, delivery_id: int | None = None,
         F.col("attempt_time").alias("event_time"), F.to_date("attempt_time").alias("event_day"),
         F.col("failure_reason").alias("detail"), F.col("attempt_id").alias("_src"),
     )
-    blocks = [assigned, attempts]
-    if reschedules is not None:
-        blocks.append(
-            reschedules.withColumnRenamed("original_delivery_id", "delivery_id")
-            .join(keys, "delivery_id", "left_semi")
-            .select(
-                "delivery_id", F.lit(3).alias("block"), F.lit("rescheduled").alias("event"),
-                F.col("created_at").alias("event_time"), F.col("new_scheduled_date").alias("event_day"),
-                F.col("reason").alias("detail"), F.col("reschedule_id").alias("_src"),
-            )
-        )
-    blocks.append(
-        d.select(
-            "delivery_id", F.lit(4).alias("block"), F.lit("status").alias("event"), ts_null.alias("event_time"),
-            F.lit(None).cast(DateType()).alias("event_day"), F.upper("status").alias("detail"),
-            F.col("delivery_id").alias("_src"),
-        )
+    moved = (t.delivery_rescheduled if reschedules is None else reschedules).withColumnRenamed(
+        "original_delivery_id", "delivery_id").join(keys, "delivery_id", "left_semi").select(
+        "delivery_id", F.lit(3).alias("block"), F.lit("rescheduled").alias("event"),
+        F.col("created_at").alias("event_time"), F.col("new_scheduled_date").alias("event_day"),
+        F.col("reason").alias("detail"), F.col("reschedule_id").alias("_src"),
+    )
+    status = d.select(
+        "delivery_id", F.lit(4).alias("block"), F.lit("status").alias("event"), ts_null.alias("event_time"),
+        F.lit(None).cast(DateType()).alias("event_day"), F.upper("status").alias("detail"),
+        F.col("delivery_id").alias("_src"),
     )
+    blocks = [assigned, attempts, moved, status]
     ev = blocks[0].select(*ev_cols)
     for b in blocks[1:]:
         ev = ev.unionByName(b.select(*ev_cols))

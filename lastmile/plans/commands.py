@@ -95,3 +95,7 @@ def delete_preferences(spark: SparkSession, path: str) -> DataFrame:
 
 def delete_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return _run(spark, path, "delete_deliveries", mutations.delete_deliveries)
+
+
+def register_customers(spark: SparkSession, path: str) -> DataFrame:
+    return _run(spark, path, "register_customers", mutations.register_customers)

@@ -143,6 +143,11 @@ def bulk_load(t, table: str, rows: DataFrame, mode: str = "append", as_of: str |
     checked = validate_table(table, combined, parents, orders, as_of)
     new_keys = rows.select(pk).distinct()
     loaded = checked.join(new_keys, pk, "left_semi")
+    if mode == "append":
+        # A stored row keeps its id: of rows that name it again only the report is left.
+        stored = current.select(F.col(pk), F.lit(True).alias("_stored")).distinct()
+        loaded = loaded.join(stored, pk, "left").filter(F.col("_stored").isNull() | F.col("violation").isNotNull())
+        loaded = loaded.drop("_stored")
     ok = _accepted_form(table, loaded.filter(F.col("violation").isNull()).drop("violation", "_pos"))
     version = current.unionByName(ok.select(*current.columns)) if mode == "append" else ok
     outcomes = loaded.select(F.col(pk).alias("row_id"), "violation")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastmile.operators import audit, metrics, notifications, quality, reports, views
+from lastmile.operators import audit, metrics, notifications, promises, quality, reports, views
 from lastmile.plans import ingest
 from lastmile.sources import exports, sql
 from lastmile.sources.store import new_run_dir
@@ -296,3 +296,16 @@ def stream_commands(spark: SparkSession, path: str) -> DataFrame:
     return command_stream.stream_commands(
         spark, path, f"{path}/action_requests*.parquet", f"{run}/versions", f"{run}/checkpoint"
     )
+
+
+# Promises to senders and recipients
+def delivery_rescheduled_history(spark: SparkSession, path: str) -> DataFrame:
+    return promises.delivery_rescheduled_history(_t(spark, path))
+
+
+def sla_report(spark: SparkSession, path: str) -> DataFrame:
+    return promises.sla_report(_t(spark, path))
+
+
+def preference_breaches(spark: SparkSession, path: str) -> DataFrame:
+    return promises.preference_breaches(_t(spark, path))

@@ -95,15 +95,15 @@ SCHEMAS: dict[str, StructType] = {
         ("delivery_id", L, True), ("failure_reason", S, True), ("issue_id", L, True),
         ("resolution", S, True), ("notes", S, True),
     ),
+    "delivery_rescheduled": _struct(
+        ("reschedule_id", L, False), ("original_delivery_id", L, True), ("reason", S, True),
+        ("old_scheduled_date", D, True), ("new_scheduled_date", D, True), ("new_time_slot", S, True),
+        ("auto_scheduled", B, True), ("notes", S, True), ("created_at", TS, True),
+    ),
     "audit_log": _struct(("file_name", S, False), ("line_number", L, False), ("line", S, True)),
 }
 
-# Schema of reschedule rows; the stored tables hold none, workflows append them.
-RESCHEDULE_SCHEMA = _struct(
-    ("reschedule_id", L, False), ("original_delivery_id", L, True), ("reason", S, True),
-    ("old_scheduled_date", D, True), ("new_scheduled_date", D, True), ("new_time_slot", S, True),
-    ("auto_scheduled", B, True), ("notes", S, True), ("created_at", TS, True),
-)
+RESCHEDULE_SCHEMA = SCHEMAS["delivery_rescheduled"]
 
 DOMAIN_TABLES = [
     "order_categories", "customers", "customer_preferences", "vehicles", "parcel_orders",
@@ -113,7 +113,8 @@ DOMAIN_TABLES = [
 
 PRIMARY_KEYS = {name: SCHEMAS[name].fields[0].name for name in SCHEMAS if name != "audit_log"}
 
-REPEATABLE = {"delivery_attempts": "attempt_id", "expenses": "expense_id", "action_requests": "request_id"}
+REPEATABLE = {"delivery_attempts": "attempt_id", "expenses": "expense_id", "action_requests": "request_id",
+              "delivery_rescheduled": "reschedule_id"}
 """Tables whose rows may arrive twice as exact copies; the key identifies a copy."""
 
 # Enum values in declaration order, which is also their sort order.

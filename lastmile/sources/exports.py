@@ -52,6 +52,9 @@ def report_extracts(t: Tables) -> dict[str, tuple[DataFrame, list]]:
     }
 
 
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+"""Text is written as stored, spaces at its edges included."""
+
 EXPORT_RESULT = StructType([StructField("extract", StringType()), StructField("rows_written", LongType())])
 
 
@@ -65,7 +68,7 @@ def export_reports(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
         rows = df.distinct() if name not in ("cost_per_order", "vehicles") else df
         n = rows.count()
         if n:
-            rows.orderBy(*order).drop("_sev").write.option("header", True).csv(f"{out_dir}/{name}")
+            rows.orderBy(*order).drop("_sev").write.options(**CSV_OPTIONS).csv(f"{out_dir}/{name}")
         counts.append((name, n))
     return spark.createDataFrame(counts, EXPORT_RESULT)
 
@@ -88,10 +91,10 @@ def invoice_sheets(t: Tables, as_of: str | None = None) -> DataFrame:
 def export_invoices(t: Tables, out_dir: str, as_of: str | None = None) -> DataFrame:
     """Write the invoice sheets as one CSV dataset with a header, ordered by order and field."""
     sheets = invoice_sheets(t, as_of).orderBy("order_id", "field_order")
-    sheets.write.option("header", True).csv(out_dir)
+    sheets.write.options(**CSV_OPTIONS).csv(out_dir)
     schema = StructType([
         StructField("order_id", LongType()), StructField("field_order", IntegerType()),
         StructField("field", StringType()), StructField("value", StringType()),
     ])
     # Values are never NULL (missing names are written as ''), so no text stands for NULL on read.
-    return t.spark.read.schema(schema).option("header", True).option("nullValue", "\u0000").csv(out_dir)
+    return t.spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000").csv(out_dir)

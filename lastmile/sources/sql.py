@@ -32,16 +32,17 @@ METRIC_VIEWS = {
     "metric_customer_risk_level": metrics.customer_risk_level,
 }
 
-# SQL functions over the metric views (scalar lookups, decorrelated by the optimizer).
+# SQL functions over the metric views (scalar lookups, decorrelated by the optimizer). They aggregate,
+# so that an id may be a constant, a parameter or a column; an unknown id counts as having no orders.
 METRIC_FUNCTIONS = [
     "CREATE OR REPLACE TEMPORARY FUNCTION avg_delivery_cost() RETURNS DECIMAL(14,2) "
     "RETURN (SELECT avg_delivery_cost FROM metric_avg_delivery_cost)",
     "CREATE OR REPLACE TEMPORARY FUNCTION deliveries_per_vehicle(id BIGINT) RETURNS BIGINT "
-    "RETURN (SELECT delivery_count FROM metric_deliveries_per_vehicle m WHERE m.vehicle_id = id)",
+    "RETURN (SELECT coalesce(max(delivery_count), 0) FROM metric_deliveries_per_vehicle m WHERE m.vehicle_id = id)",
     "CREATE OR REPLACE TEMPORARY FUNCTION customer_success_rate(id BIGINT) RETURNS DECIMAL(5,1) "
-    "RETURN (SELECT success_rate FROM metric_customer_success_rate m WHERE m.customer_id = id)",
+    "RETURN (SELECT coalesce(max(success_rate), 0) FROM metric_customer_success_rate m WHERE m.customer_id = id)",
     "CREATE OR REPLACE TEMPORARY FUNCTION customer_risk_level(id BIGINT) RETURNS STRING "
-    "RETURN (SELECT risk_level FROM metric_customer_risk_level m WHERE m.customer_id = id)",
+    "RETURN (SELECT coalesce(max(risk_level), 'critical') FROM metric_customer_risk_level m WHERE m.customer_id = id)",
 ]
 
 

@@ -9,6 +9,8 @@ as stored. ``t.rows(name)`` collapses exact copies in the three tables whose row
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lastmile.schema import REPEATABLE, SCHEMAS
 
@@ -59,7 +61,11 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         return reader.parquet(location)
     if fmt == "csv":
-        return reader.option("header", True).csv(location)
+        # CSV has no lists: they are read as text, items parted by commas.
+        lists = [f.name for f in SCHEMAS[name].fields if isinstance(f.dataType, ArrayType)]
+        flat = StructType([StructField(f.name, StringType()) if f.name in lists else f for f in SCHEMAS[name].fields])
+        rows = spark.read.schema(flat).option("header", True).csv(location)
+        return rows.withColumns({c: F.split(F.regexp_replace(c, r"[\[\]\s\"]", ""), ",") for c in lists})
     raise ValueError(f"unsupported format {fmt}")
 
 
