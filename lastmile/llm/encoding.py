@@ -19,10 +19,10 @@ from tokenizers import Tokenizer
 #: end a unit, because a split rule may look across it.
 UNIT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 """Characters of text encoded together: batches follow the amount of text, not the row count."""
 
-KNOWN_UNITS = 500_000
+KNOWN_UNITS = 300_000
 """Encoded units kept per task; beyond this the store starts afresh, so memory stays bounded."""
 
 
@@ -44,6 +44,10 @@ def by_size(texts: Iterable[str | None], most: int = BATCH_BYTES) -> Iterator[li
         yield batch
 
 
+ENCODED_TOGETHER = 4096
+"""Units per call of the tokenizer, whose results are far larger than the ids kept of them."""
+
+
 class UnitEncoder:
     """Encodes texts with one tokenizer and keeps ``value`` of each distinct unit."""
 
@@ -63,8 +67,10 @@ class UnitEncoder:
             if len(self.known) + len(new) > KNOWN_UNITS:
                 self.known, new = {}, set().union(*cut)
             unseen = list(new)
-            encoded = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-            self.known.update((unit, self.value(e.ids)) for unit, e in zip(unseen, encoded))
+            for at in range(0, len(unseen), ENCODED_TOGETHER):
+                part = unseen[at : at + ENCODED_TOGETHER]
+                encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+                self.known.update((unit, self.value(e.ids)) for unit, e in zip(part, encoded))
             for units in cut:
                 yield [self.known[u] for u in units]
 

@@ -28,7 +28,7 @@ BANDS, BAND_ROWS = 19, 5
 BLOCK_DOCS = 1024
 ROW = "_place_of_row"
 COLUMNS = 4096
-BATCH_WORDS = 1 << 19
+BATCH_WORDS = 1 << 17
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 

@@ -31,7 +31,7 @@ LEAST_EVIDENCE = 20.0
 NEIGHBOURS = 15
 EXAMPLES_PER_BLOCK = 64
 REJECT_FROM = 0.3
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 

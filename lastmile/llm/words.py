@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 
 def ascii_words(text: str | None) -> list[bytes]:
