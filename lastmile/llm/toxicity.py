@@ -123,7 +123,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, learn_from: Column) ->
     key.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("example"))
     return stable(texts.select("doc_id", "text", "toxic", F.arrow_udf(key, "long")("text").alias("copies"))
-                  .dropDuplicates(["copies", "toxic"]).drop("copies"))
+                  .groupBy("copies", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("one")).select("one.*", "toxic"))
 
 
 def telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
