@@ -1,29 +1,36 @@
 """Tokenizer ids and lengths of whole texts, encoded unit by unit.
 
-A text is cut before every run of white space that starts with a space or a line break and
-follows a visible character. The tokenizers' own split rules never join text across such a
-point, so the ids of the units, put together, are the ids of the text. Equal units are encoded
-once per task, which makes long natural-language texts cheap.
+A text is cut where the tokenizers' own split rules never join it: before a run of white space that
+starts with a space or a line break and follows a visible character, and between a word and the
+punctuation after it. The ids of the units, put together, are the ids of the text. Each task
+remembers the units it has met, so a word that returns is not encoded again.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: Visible text with the white space before it. Rarer white space (tabs, no-break spaces) does not
-#: end a unit, because a split rule may look across it.
-UNIT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+#: A Latin word, or else all visible text up to the next white space; with the white space before it.
+#: U+0130 is no such letter: in lower case it ends in a separate dot, which joins the punctuation after it.
+#: Rarer white space (tabs, no-break spaces) does not end a unit, because a split rule may look across it.
+UNIT = re.compile(
+    r"""\s*+[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]++(?=[ \n.,;:!?)\]}'"]|\Z)"""
+    r"""|\s*\S+(?:[^\S \n]\s*\S*)*|\s+""")
+
+#: Characters whose Unicode normal form may differ after a change to lower case.
+CASE_MATTERS = re.compile(r"[^\x00-\u02FF\u2002-\u20CF]")
 
 BATCH_BYTES = 1 << 20
 """Characters of text encoded together: batches follow the amount of text, not the row count."""
 
-KNOWN_UNITS = 300_000
-"""Encoded units kept per task; beyond this the store starts afresh, so memory stays bounded."""
+KNOWN_UNITS = 250_000
+"""Units after which a task starts a new store. It keeps the one before as well, so frequent units
+stay known while memory is bounded."""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,17 +63,26 @@ class UnitEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.value = value
         self.known: dict[str, object] = {}
+        self.known_before: dict[str, object] = {}
+
+    def cut(self, text: str) -> list[str]:
+        """Units of a text, in lower case if that is all the same to the tokenizer."""
+        return UNIT.findall(text.lower() if self.ignores_case and not CASE_MATTERS.search(text) else text)
 
     def units(self, texts: Iterable[str | None]) -> Iterator[list[object]]:
         """For each text, the values of its units in order."""
         for batch in by_size(texts):
-            cut = [UNIT.findall(text) for text in batch]
+            if len(self.known) > KNOWN_UNITS:
+                self.known, self.known_before = {}, self.known
+            cut = [self.cut(text) for text in batch]
             new = set().union(*cut).difference(self.known)
-            if len(self.known) + len(new) > KNOWN_UNITS:
-                self.known, new = {}, set().union(*cut)
-            unseen = list(new)
+            again = new & self.known_before.keys()
+            self.known.update((unit, self.known_before[unit]) for unit in again)
+            unseen = list(new - again)
             for at in range(0, len(unseen), ENCODED_TOGETHER):
                 part = unseen[at : at + ENCODED_TOGETHER]
                 encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
@@ -88,4 +104,4 @@ def id_bytes(encoder: UnitEncoder, texts: Iterable[str | None]) -> Iterator[byte
 
 
 def id_encoder(path: str) -> UnitEncoder:
-    return UnitEncoder(path, lambda ids: np.array(ids, dtype="<u4").tobytes())
+    return UnitEncoder(path, lambda ids: struct.pack(f"<{len(ids)}I", *ids))

@@ -16,7 +16,7 @@ from lastmile.llm import (
     bounded_packing, fingerprints, lm_scoring, mixing, near_documents, near_vectors, token_counts, token_matrices, toxicity,
     url_filter,
 )
-from lastmile.llm.encoding import tokenizer_file
+from lastmile.llm.encoding import id_bytes, id_encoder, tokenizer_file
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, score double, row long"
 WORDS = ["alder", "birch", "cedar", "douglas", "elm", "fir", "gum", "hazel", "ivy", "juniper", "kapok", "larch", "maple", "naïve", "oak"]
@@ -51,6 +51,18 @@ def test_token_counts_equal_the_library(docs):
         assert counted[r.doc_id, len(text.encode())] == len(whole.encode(text, add_special_tokens=False).ids)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_units_give_the_ids_of_the_whole_text(name):
+    """Made-up strings of letters, marks, accents and white space that stand in odd places."""
+    rng = random.Random(9)
+    signs = [*"aAsStTlLéÉñßİıKΣσςЖж12²½   \t\n..,'\"!?)(]-_<\u0331\u0301\u0338\u00a0漢", "'s", "'ll ", "H\u0331", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(5000)]
+    encoder = id_encoder(tokenizer_file(name))
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    for text, ids, expected in zip(texts, id_bytes(encoder, texts), whole):
+        assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == expected.ids, text
+
+
 def test_packed_pieces_hold_every_token_without_gaps(docs):
     path = tokenizer_file("word_bpe_49k.json")
     whole, sequences, crcs = Tokenizer.from_file(path), defaultdict(list), Counter()
