@@ -42,9 +42,10 @@ def dashboard_kpis(t: Tables, as_of: str | None = None) -> DataFrame:
 
 def recent_orders(t: Tables, n: int | None = 30) -> DataFrame:
     """Newest orders with customer name, comma-grouped declared value and order day."""
-    o = t.parcel_orders.join(t.customers.select("customer_id", "customer_name"), "customer_id")
-    ranked = rank_top(o, [F.col("order_date").desc(), F.col("order_id").desc()], n)
-    return ranked.select(
+    c = t.customers.select("customer_id", "customer_name")
+    keys = t.parcel_orders.select("order_id", "customer_id", "order_date").join(c, "customer_id", "left_semi")
+    ranked = rank_top(keys, [F.col("order_date").desc(), F.col("order_id").desc()], n).select("order_id", "rank")
+    return t.parcel_orders.join(ranked, "order_id").join(c, "customer_id").select(
         "rank", "order_id", "customer_name", "recipient_name", "status",
         grouped_whole(F.coalesce("declared_value_vnd", F.lit(0))).alias("value_text"),
         F.to_date("order_date").alias("order_day"),
@@ -334,9 +335,10 @@ def order_list(t: Tables, status: str | None = None, customer_id: int | None = N
         o = o.filter(F.col("customer_id") == F.lit(customer_id))
     c = t.customers.select("customer_id", "customer_name")
     cat = F.broadcast(t.order_categories.select("category_id", "category_name"))
-    j = o.join(c, "customer_id").join(cat, "category_id")
-    ranked = rank_top(j, [F.col("order_date").desc(), F.col("order_id").desc()], n)
-    return ranked.select(
+    keys = o.select("order_id", "customer_id", "category_id", "order_date")
+    keys = keys.join(cat, "category_id", "left_semi").join(c, "customer_id", "left_semi")
+    ranked = rank_top(keys, [F.col("order_date").desc(), F.col("order_id").desc()], n).select("order_id", "rank")
+    return t.parcel_orders.join(ranked, "order_id").join(c, "customer_id").join(cat, "category_id").select(
         "rank", "order_id", "customer_name", "category_name", "status", "recipient_name",
         grouped_whole(F.coalesce("declared_value_vnd", F.lit(0))).alias("value_text"),
         F.to_date("deadline_date").alias("deadline_day"),
