@@ -355,12 +355,12 @@ def delivery_list(t: Tables, active_only: bool = False, n: int | None = 200) ->
         sched = sched.join(t.deliveries.select("delivery_id", "status"), "delivery_id")
         ranked = rank_top(sched, [F.col("scheduled_date"), F.col("delivery_id")], n)
         return ranked.select(*cols).orderBy("rank")
+    o, v = t.parcel_orders.select("order_id", "recipient_name"), t.vehicles.select("vehicle_id", "license_plate")
+    keys = t.deliveries.select("delivery_id", "order_id", "vehicle_id", "scheduled_date")
+    keys = keys.join(o, "order_id", "left_semi").join(v, "vehicle_id", "left_semi")
+    ranked = rank_top(keys, [F.col("scheduled_date").desc(), F.col("delivery_id").desc()], n).select("delivery_id", "rank")
     d = t.deliveries.select("delivery_id", "order_id", "vehicle_id", "driver_name", "scheduled_date", "status")
-    j = d.join(t.parcel_orders.select("order_id", "recipient_name"), "order_id").join(
-        t.vehicles.select("vehicle_id", "license_plate"), "vehicle_id"
-    )
-    ranked = rank_top(j, [F.col("scheduled_date").desc(), F.col("delivery_id").desc()], n)
-    return ranked.select(*cols).orderBy("rank")
+    return d.join(ranked, "delivery_id").join(o, "order_id").join(v, "vehicle_id").select(*cols).orderBy("rank")
 
 
 def delivery_timeline(t: Tables, delivery_id: int | None = None,
@@ -504,11 +504,11 @@ def rating_summary(t: Tables) -> DataFrame:
 
 def expense_ledger(t: Tables, n: int | None = 200) -> DataFrame:
     """Recent expense lines with their order's recipient and a comma-grouped amount."""
-    e = t.expenses.join(t.deliveries.select("delivery_id", "order_id"), "delivery_id").join(
-        t.parcel_orders.select("order_id", "recipient_name"), "order_id"
-    )
-    ranked = rank_top(e, [F.col("expense_date").desc_nulls_last(), F.col("expense_id").desc()], n)
-    return ranked.select(
+    d, o = t.deliveries.select("delivery_id", "order_id"), t.parcel_orders.select("order_id", "recipient_name")
+    keys = t.expenses.select("expense_id", "delivery_id", "expense_date")
+    keys = keys.join(d.join(o, "order_id", "left_semi"), "delivery_id", "left_semi")
+    ranked = rank_top(keys, [F.col("expense_date").desc_nulls_last(), F.col("expense_id").desc()], n).select("expense_id", "rank")
+    return t.expenses.join(ranked, "expense_id").join(d, "delivery_id").join(o, "order_id").select(
         "rank", "expense_id", "delivery_id", "recipient_name", "expense_type",
         grouped_whole("amount").alias("amount_text"), "description", "expense_date",
     ).orderBy("rank")

@@ -62,3 +62,10 @@ def test_listings_take_top_n_per_partition(spark, small_dir, name):
     """First-n listings merge per-partition top-n rows instead of sorting the whole table."""
     plan = _plan(getattr(reports, name)(read_tables(spark, small_dir)))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("name", ["recent_orders", "order_list", "delivery_list", "expense_ledger"])
+def test_listings_rank_ids_before_fetching_names(spark, small_dir, name):
+    plan = _plan(getattr(reports, name)(read_tables(spark, small_dir)))
+    ranked = [line for line in plan.splitlines() if "TakeOrderedAndProject" in line or "GlobalLimit" in line]
+    assert ranked and not any("_name" in line for line in ranked)
