@@ -107,9 +107,9 @@ def mix_sources(
 def mixed_rows(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
     """The mix itself: rows of ``docs`` with all their columns, as often as the mix takes them.
 
-    ``docs`` must be read from files: rows are told apart by their place in them.
+    Rows are numbered once and written with their numbers, which tell repeated rows apart.
     """
-    placed = docs.withColumn(ROW, F.monotonically_increasing_id())
+    placed = stable(docs.withColumn(ROW, F.monotonically_increasing_id()))
     taken = mix_sources(placed, weights, seed, keep=(ROW,)).filter("repeats > 0")
     times = taken.select(ROW, F.sequence(F.lit(1), F.col("repeats")).alias(TIMES))
     return placed.join(times, ROW).withColumn(TIMES, F.explode(TIMES)).drop(ROW, TIMES)

@@ -234,10 +234,10 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` per group of near copies, with all its columns.
 
-    Rows are told apart by their place in the files, so repeated rows count as copies of each other
-    and null doc_ids do no harm. Rows without any word all stay. ``docs`` must be read from files.
+    Rows are numbered once and written with their numbers, so repeated rows count as copies of each
+    other and null doc_ids do no harm. Rows without any word all stay.
     """
-    placed = docs.withColumn(ROW, F.monotonically_increasing_id())
+    placed = stable(docs.withColumn(ROW, F.monotonically_increasing_id()))
     groups = near_documents(placed.select(F.col(ROW).alias("doc_id"), "text"), words, percent)
     copies = stable(groups.filter("NOT kept").select(F.col("doc_id").alias(ROW)))
     return placed.join(copies, ROW, "left_anti").drop(ROW)

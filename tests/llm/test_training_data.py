@@ -17,6 +17,7 @@ from lastmile.llm import (
     url_filter,
 )
 from lastmile.llm.encoding import id_bytes, id_encoder, tokenizer_file
+from lastmile.sources.store import stable
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, score double, row long"
 WORDS = ["alder", "birch", "cedar", "douglas", "elm", "fir", "gum", "hazel", "ivy", "juniper", "kapok", "larch", "maple", "naïve", "oak"]
@@ -168,6 +169,25 @@ def test_unlinked_members_of_a_group_still_meet(spark):
     assert found == {frozenset((1, 2)), frozenset((3, 4))}
 
 
+@pytest.mark.parametrize("step", [near_documents.drop_near_copies, mixing.mixed_rows])
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, rows, tmp_path, step):
+    """Rows are found again even if a later job deals the files to other tasks than the first."""
+    texts = [(r[0], r[1], "a" if r[0] % 3 else "b") for r in rows if r[1]]
+    spark.createDataFrame(texts, "doc_id long, text string, source string").repartition(8).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    usual = {k: spark.conf.get(k, None) for k in ("spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum")}
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        expected = sorted(r.doc_id for r in stable(step(docs)).collect())
+        left = step(docs)
+        spark.conf.set("spark.sql.files.minPartitionNum", "100")
+        assert sorted(r.doc_id for r in left.collect()) == expected
+    finally:
+        for key, value in usual.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((120, 16))
