@@ -28,6 +28,12 @@ MOST_TERMS = 4096
 LEAST_EVIDENCE = 20.0
 """Log-likelihood ratio from which a term counts as linked with toxicity."""
 
+LEAST_RATIO = 4
+"""How many times as often toxic examples hold such a term as clean ones, at least."""
+
+USUAL_SHARE = 0.1
+"""Votes are balanced to this share of toxic documents, whatever the share among the labels."""
+
 NEIGHBOURS = 15
 EXAMPLES_PER_BLOCK = 64
 REJECT_FROM = 0.3
@@ -147,7 +153,7 @@ def telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
                     + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0))
     counted = examples.mapInArrow(count, "term string, toxic long, clean long")
     counted = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    linked = counted.filter(F.col("toxic") > 4 * share * both).withColumn("evidence", evidence)
+    linked = counted.filter(F.col("toxic") * n_clean > LEAST_RATIO * F.col("clean") * n_toxic).withColumn("evidence", evidence)
     linked = linked.filter(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(MOST_TERMS)
     return [row.term for row in linked.collect()]
 
@@ -193,7 +199,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     described = examples.mapInArrow(describe, "doc_id long, toxic int, terms array<int>, counts array<int>")
     like_none = described.filter(F.size("terms") == 0).agg(F.sum("toxic"), F.count("*")).first()
-    without = (like_none[0] or 0) / (like_none[1] + 1)
+    toxic_vote = (n_clean + 1) / (n_toxic + 1) * USUAL_SHARE / (1 - USUAL_SHARE)
+    toxic_like_none = (like_none[0] or 0) * toxic_vote
+    without = toxic_like_none / (toxic_like_none + like_none[1] - (like_none[0] or 0) + 1)
     rows = described.filter(F.size("terms") > 0).orderBy("doc_id", "toxic").collect()
     index = BlockMaxIndex([unit_vector(Counter(dict(zip(r.terms, r.counts))), idf) for r in rows], len(terms))
     example_ids, toxic = [r.doc_id for r in rows], [r.toxic for r in rows]
@@ -207,7 +215,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
                 counts = ids.counts(text)
                 near = index.nearest(*unit_vector(counts, idf), NEIGHBOURS) if counts else []
                 votes = sum(s for s, _ in near)
-                scores.append((sum(s * toxic[e] for s, e in near) + without) / (votes + 1) if near else without)
+                against, clean = (sum(s for s, e in near if toxic[e] == y) for y in (1, 0))
+                share = against * toxic_vote / (against * toxic_vote + clean) if near else 0.0
+                scores.append((votes * share + without) / (votes + 1))
                 evidence.append([{"example": example_ids[e], "cosine": min(s, 1.0), "toxic": toxic[e]} for s, e in near[:3]])
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, evidence_type)], names=["score", "evidence"])
 

@@ -268,6 +268,18 @@ def test_toxic_words_are_learnt(spark):
     assert toxicity.score_toxicity(docs, labels.limit(0)).filter("score > 0").count() == 0
 
 
+@pytest.mark.parametrize("clean_of_ten", [5, 2])
+def test_toxic_words_are_learnt_from_any_share_of_labels(spark, clean_of_ten):
+    # Made up: "grumbl" marks the toxic documents.
+    rng = random.Random(2)
+    bad = lambda i: i % 10 >= clean_of_ten
+    text = lambda i: " ".join([rng.choice(WORDS) + rng.choice(WORDS) for _ in range(40)] + ["Grumbl" + rng.choice(["ed", "ing!", "er"])] * bad(i))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(bad(i))) for i in range(200)], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert found == {i: int(bad(i)) for i in range(400)}
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.example.org/es/1", "https://x.org/a?b", "http://example.org/en/12", "http://b.com/fr/2#c", "http://b.com/de/", "http://b.com/en/9", "nothing", None, "http://example.org"]
     found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
