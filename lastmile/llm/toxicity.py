@@ -1,20 +1,22 @@
 """Toxicity scores from the most similar labelled documents.
 
-A document is described by the words and word beginnings that labelled examples link with
-toxicity, weighted by TF-IDF. Its nearest examples by cosine come from an inverted index whose
-postings keep the largest weight of every block of examples: blocks that cannot hold a nearer
-example are skipped, so the result is exact. Their labels vote, each as much as it is similar.
+A document is described by the TF-IDF weights of all its words. Words and word beginnings that
+labelled examples link with toxicity count once more, with extra weight. Its nearest examples by
+cosine come from an inverted index that keeps the largest weight of every block of examples: blocks
+that cannot hold a nearer example are skipped, so the result is exact. Their labels vote, near ones far
+more than distant ones, and the votes are balanced so that the share of toxic labels does not matter.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +27,22 @@ MOST_EXAMPLES = 20_000
 """Labelled documents to learn from, at most; a random choice by doc_id beyond that."""
 
 MOST_TERMS = 4096
-LEAST_EVIDENCE = 20.0
-"""Log-likelihood ratio from which a term counts as linked with toxicity."""
+LEAST_EVIDENCE = 10.0
+"""Log-likelihood ratio from which a term linked with toxicity gets extra weight."""
 
 LEAST_RATIO = 4
 """How many times as often toxic examples hold such a term as clean ones, at least."""
 
+EXTRA_WEIGHT = 8.0
+NEIGHBOURS = 15
+EXAMPLES_PER_BLOCK = 512
+NEARNESS = 4
+"""Power of the cosine with which an example votes."""
+
 USUAL_SHARE = 0.1
-"""Votes are balanced to this share of toxic documents, whatever the share among the labels."""
+"""Score of a text that is like no example; votes are balanced to this share of toxic documents."""
 
-NEIGHBOURS = 15
-EXAMPLES_PER_BLOCK = 64
+USUAL_VOTES = 0.3
 REJECT_FROM = 0.3
 KNOWN_WORDS = 200_000
 
@@ -49,30 +56,33 @@ def terms_of(token: str) -> list[str]:
 
 
 class TermIds(dict):
-    """For each token, the numbers of the chosen terms in it; remembered for KNOWN_WORDS tokens."""
+    """For each token, the numbers of its terms; remembered for KNOWN_WORDS tokens.
+
+    Telling terms come first, then the words whose codes are in ``words``. A word that is not among
+    them keeps its code, a negative number.
+    """
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, telling: list[str], words: np.ndarray):
         super().__init__()
-        self.number = {term: i for i, term in enumerate(terms)}
+        self.telling = {term: i for i, term in enumerate(telling)}
+        self.words = dict(zip(words.tolist(), range(len(telling), len(telling) + len(words))))
 
     def __missing__(self, token: str) -> tuple[int, ...]:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        found = self[token] = tuple(self.number[t] for t in terms_of(token) if t in self.number)
+        codes = [~(xxhash.xxh3_64_intdigest(w) >> 1) for w in LETTERS.findall(token)]
+        found = self[token] = tuple([self.words.get(c, c) for c in codes] + [self.telling[t] for t in terms_of(token) if t in self.telling])
         return found
 
     def counts(self, text: str | None) -> Counter:
-        found = Counter()
-        for numbers in filter(None, map(self.__getitem__, (text or "").lower().split())):
-            found.update(numbers)
-        return found
+        return Counter(chain.from_iterable(map(self.__getitem__, (text or "").lower().split())))
 
 
-def unit_vector(counts: Counter, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers and TF-IDF weights of length 1."""
-    terms = np.fromiter(counts, np.int64, len(counts))
-    weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * idf[terms]
-    return terms, weights / (np.linalg.norm(weights) or 1.0)
+def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and TF-IDF weights of the known terms. With the unknown ones, which weigh ``idf[-1]``, the length is 1."""
+    weights = (1 + np.log(counts)) * idf[np.maximum(terms, -1)]
+    known = terms >= 0
+    return terms[known], weights[known] / (np.linalg.norm(weights) or 1.0)
 
 
 class BlockMaxIndex:
@@ -80,35 +90,47 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
         # Examples with the same leading term stand together, which makes block maxima telling.
-        lead = [int(t[np.argmax(w)]) for t, w in vectors]
+        lead = [int(t[np.argmax(w)]) if len(t) else n_terms for t, w in vectors]
         self.order = np.argsort(lead, kind="stable")
         self.n_blocks = -(-len(vectors) // EXAMPLES_PER_BLOCK)
-        self.best = np.zeros((n_terms, self.n_blocks), np.float64)
-        postings: list[dict[int, list]] = [{} for _ in range(self.n_blocks)]
-        for place, example in enumerate(self.order):
-            block, slot = divmod(place, EXAMPLES_PER_BLOCK)
-            for term, weight in zip(*(a.tolist() for a in vectors[example])):
-                postings[block].setdefault(term, []).append((slot, weight))
-                self.best[term, block] = max(self.best[term, block], weight)
-        self.postings = [{t: (np.array([s for s, _ in p]), np.array([w for _, w in p])) for t, p in block.items()}
-                         for block in postings]
+        place = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(vectors[e][0]) for e in self.order])
+        terms = np.concatenate([vectors[e][0] for e in self.order] or [np.zeros(0, np.int64)])
+        weights = np.concatenate([vectors[e][1] for e in self.order] or [np.zeros(0)]).astype(np.float32)
+        by_term = np.argsort(terms, kind="stable")
+        self.place, self.weights = place[by_term], weights[by_term]
+        # One group of postings for each term and block, in that order.
+        groups = terms[by_term] * self.n_blocks + self.place // EXAMPLES_PER_BLOCK
+        first = np.flatnonzero(np.diff(groups, prepend=-1))
+        self.groups, self.first = groups[first], np.append(first, len(groups)).astype(np.int32)
+        self.best = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
+
+    def bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each block, a cosine that none of its examples passes."""
+        low, high = np.searchsorted(self.groups, [terms * self.n_blocks, (terms + 1) * self.n_blocks])
+        n = high - low
+        at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        return np.bincount(self.groups[at] % self.n_blocks, np.repeat(weights, n) * self.best[at], self.n_blocks)
+
+    def cosines(self, terms: np.ndarray, weights: np.ndarray, start: int, end: int) -> np.ndarray:
+        """Cosine of every example, 0 outside the blocks from ``start`` to before ``end``."""
+        low, high = self.first[np.searchsorted(self.groups, [terms * self.n_blocks + start, terms * self.n_blocks + end])]
+        held = [slice(a, b) for a, b in zip(low.tolist(), high.tolist())]
+        shares = np.concatenate([self.weights[h] for h in held]) * np.repeat(weights, high - low)
+        return np.bincount(np.concatenate([self.place[h] for h in held]), shares, len(self.order))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The ``k`` most similar examples as (cosine, example); ties go to the lower number."""
-        bounds = weights @ self.best[terms]
-        found: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(found) == k and bounds[block] < found[-1][0] - 1e-9):
-                break
-            scores = np.zeros(EXAMPLES_PER_BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                if term in self.postings[block]:
-                    slots, values = self.postings[block][term]
-                    scores[slots] += weight * values
-            hits = np.flatnonzero(scores)
-            found += zip(scores[hits].tolist(), self.order[block * EXAMPLES_PER_BLOCK + hits].tolist())
-            found = sorted(found, key=lambda x: (-round(x[0], 12), x[1]))[:k]
-        return found
+        if not len(terms) or not self.n_blocks:
+            return []
+        k_th = lambda x: np.partition(x, -k)[-k] if len(x) > k else 0.0
+        bounds = self.bounds(terms, weights)
+        likely = int(np.argmax(bounds))
+        least = k_th(self.cosines(terms, weights, likely, likely + 1))
+        left = np.flatnonzero(bounds >= least - 1e-9)
+        found = self.cosines(terms, weights, int(left[0]), int(left[-1]) + 1)
+        hits = np.flatnonzero((found > 0) & (found >= k_th(found) - 1e-12))
+        pairs = zip(found[hits].tolist(), self.order[hits].tolist())
+        return sorted(pairs, key=lambda x: (-round(x[0], 12), x[1]))[:k]
 
 
 def copy_key(text: str | None) -> int:
@@ -158,22 +180,20 @@ def telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     return [row.term for row in linked.collect()]
 
 
-def inverse_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
-    """Inverse document frequency of each chosen term over all documents."""
+def describe(examples: DataFrame, telling: list[str]) -> pa.Table:
+    """doc_id, toxic, and the terms of each example with their counts; words are given by code."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, found, n = TermIds(terms), np.zeros(len(terms) + 1, np.int64), 0
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = TermIds(telling, np.zeros(0, np.int64))
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                found[list(ids.counts(text))] += 1
-                found[-1] += 1
-        yield pa.RecordBatch.from_pydict({"term": pa.array(np.flatnonzero(found), pa.int32()),
-                                          "docs": pa.array(found[found > 0], pa.int64())})
+            counts = [ids.counts(text) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], batch["toxic"], pa.array([list(c) for c in counts], pa.list_(pa.int64())),
+                pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], names=["doc_id", "toxic", "terms", "counts"])
 
-    frequency = np.zeros(len(terms) + 1)
-    for row in docs.select("text").mapInArrow(count, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).collect():
-        frequency[row.term] = row.docs
-    return np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 0.01
+    found = examples.select(F.col("doc_id").cast("long"), "text", "toxic")
+    return found.mapInArrow(rows, "doc_id long, toxic int, terms array<long>, counts array<int>").toArrow().sort_by(
+        [("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> Callable[[Column], Column]:
@@ -181,44 +201,43 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     ``labels`` has doc_id and toxic (0 or 1); ``learn_from`` is a condition on its rows that may
     be learnt from. The score is a struct of ``score`` (0 to 1) and ``evidence``: the nearest examples
-    with their cosine and label. A text without any telling term, null and empty ones included, gets
-    the share of toxic ones among examples like it; without labels every score is 0.
+    with their cosine and label. A text that shares no word with any example, null and empty ones
+    included, gets USUAL_SHARE; without toxic examples every score is 0.
     """
     examples = labelled_examples(docs, labels, F.lit(True) if learn_from is None else learn_from)
     n_clean, n_toxic = (examples.filter(F.col("toxic") == y).count() for y in (0, 1))
-    terms = telling_terms(examples, n_toxic, n_clean) if n_toxic else []
-    idf = inverse_frequencies(docs, terms) if terms else np.zeros(0)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = TermIds(terms)
-        for batch in batches:
-            counts = [ids.counts(text) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], batch["toxic"], pa.array([list(c) for c in counts], pa.list_(pa.int32())),
-                pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], names=["doc_id", "toxic", "terms", "counts"])
-
-    described = examples.mapInArrow(describe, "doc_id long, toxic int, terms array<int>, counts array<int>")
-    like_none = described.filter(F.size("terms") == 0).agg(F.sum("toxic"), F.count("*")).first()
-    toxic_vote = (n_clean + 1) / (n_toxic + 1) * USUAL_SHARE / (1 - USUAL_SHARE)
-    toxic_like_none = (like_none[0] or 0) * toxic_vote
-    without = toxic_like_none / (toxic_like_none + like_none[1] - (like_none[0] or 0) + 1)
-    rows = described.filter(F.size("terms") > 0).orderBy("doc_id", "toxic").collect()
-    index = BlockMaxIndex([unit_vector(Counter(dict(zip(r.terms, r.counts))), idf) for r in rows], len(terms))
-    example_ids, toxic = [r.doc_id for r in rows], [r.toxic for r in rows]
+    telling = telling_terms(examples, n_toxic, n_clean) if n_toxic else []
+    described = describe(examples if n_toxic else examples.limit(0), telling)
+    example_ids, toxic = described["doc_id"].to_pylist(), described["toxic"].to_numpy()
+    terms, counts = (described[c].combine_chunks().flatten().to_numpy() for c in ("terms", "counts"))
+    words, number = np.unique(terms[terms < 0], return_inverse=True)
+    terms = terms.copy()
+    terms[terms < 0] = number + len(telling)
+    n_terms = len(telling) + len(words)
+    # Documents that hold each term; the last place is for words that no example holds.
+    idf = np.log((len(toxic) + 1) / (np.bincount(terms, minlength=n_terms + 1) + 1)) + 0.01
+    idf[: len(telling)] *= EXTRA_WEIGHT
+    ends = np.cumsum(pc.list_value_length(described["terms"]).to_numpy())[:-1]
+    vectors = [unit_vector(t, c, idf) for t, c in zip(np.split(terms, ends), np.split(counts, ends))] if len(toxic) else []
+    index = BlockMaxIndex(vectors, n_terms)
+    usual = USUAL_SHARE if n_toxic else 0.0
+    vote = np.where(toxic > 0, (n_clean + 1) / (n_toxic + 1) * USUAL_SHARE / (1 - USUAL_SHARE), 1.0)
     evidence_type = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = TermIds(terms)
+        ids = TermIds(telling, words)
         for texts in batches:
             scores, evidence = [], []
             for text in texts.to_pylist():
-                counts = ids.counts(text)
-                near = index.nearest(*unit_vector(counts, idf), NEIGHBOURS) if counts else []
-                votes = sum(s for s, _ in near)
-                against, clean = (sum(s for s, e in near if toxic[e] == y) for y in (1, 0))
-                share = against * toxic_vote / (against * toxic_vote + clean) if near else 0.0
-                scores.append((votes * share + without) / (votes + 1))
-                evidence.append([{"example": example_ids[e], "cosine": min(s, 1.0), "toxic": toxic[e]} for s, e in near[:3]])
+                found = ids.counts(text)
+                held = np.fromiter(found, np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
+                near = index.nearest(*unit_vector(*held, idf), NEIGHBOURS)
+                votes = np.array([s for s, _ in near]) ** NEARNESS
+                nearest = [e for _, e in near]
+                balanced = votes * vote[nearest] if near else votes
+                share = balanced[toxic[nearest] > 0].sum() / balanced.sum() if near else 0.0
+                scores.append(float((votes.sum() * share + USUAL_VOTES * usual) / (votes.sum() + USUAL_VOTES)))
+                evidence.append([{"example": example_ids[e], "cosine": min(s, 1.0), "toxic": int(toxic[e])} for s, e in near[:3]])
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, evidence_type)], names=["score", "evidence"])
 
     score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -280,6 +280,17 @@ def test_toxic_words_are_learnt_from_any_share_of_labels(spark, clean_of_ten):
     assert found == {i: int(bad(i)) for i in range(400)}
 
 
+def test_copies_of_toxic_examples_are_found_without_telling_words(spark):
+    # Made up: no word is common to the toxic documents; 300 to 303 repeat labelled ones.
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(30)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts + [texts[i] for i in (0, 10, 1, 11)])), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(200)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels).filter("doc_id >= 200").collect()}
+    assert {i for i, r in found.items() if r.predicted} == {300, 301}
+    assert found[301].evidence[0].example == 10 and found[301].evidence[0].cosine == pytest.approx(1)
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.example.org/es/1", "https://x.org/a?b", "http://example.org/en/12", "http://b.com/fr/2#c", "http://b.com/de/", "http://b.com/en/9", "nothing", None, "http://example.org"]
     found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
