@@ -2,7 +2,7 @@
 
 A text is cut where the tokenizers' own split rules never join it: before a run of white space that
 starts with a space or a line break and follows a visible character, and between a word and the
-punctuation after it. The ids of the units, put together, are the ids of the text. Each task
+punctuation after it. The ids of the units, put together, are the ids of the text. Each worker
 remembers the units it has met, so a word that returns is not encoded again.
 """
 
@@ -12,6 +12,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 #: U+0130 is no such letter: in lower case it ends in a separate dot, which joins the punctuation after it.
 #: Rarer white space (tabs, no-break spaces) does not end a unit, because a split rule may look across it.
 UNIT = re.compile(
-    r"""\s*+[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]++(?=[ \n.,;:!?)\]}'"]|\Z)"""
+    r"""\s*+[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]++(?=[ \n!-/:-@\[-`{-~]|\Z)"""
     r"""|\s*\S+(?:[^\S \n]\s*\S*)*|\s+""")
 
 #: Characters whose Unicode normal form may differ after a change to lower case.
@@ -29,9 +30,25 @@ BATCH_BYTES = 1 << 20
 """Characters of text encoded together: batches follow the amount of text, not the row count."""
 
 KNOWN_UNITS = 250_000
-"""Units after which a task starts a new store. It keeps the one before as well, so frequent units
+"""Units after which a worker starts a new store. It keeps the one before as well, so frequent units
 stay known while memory is bounded."""
 
+LONGEST_KNOWN = 64
+"""Characters of a unit worth remembering. Longer ones, such as sentences without spaces, hardly return."""
+
+WORD = re.compile(r"\n? ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+")
+"""A unit that split rules leave whole, so that the merge rules alone decide on its ids."""
+
+
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: visible ones as they are, the others from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = byte_letters()
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
@@ -65,13 +82,53 @@ class UnitEncoder:
         self.tokenizer.no_padding()
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.drops_spaces = self.library_ids([" a"]) == self.library_ids(["a"])
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merges = self.tokenizer.model
+        self.line_break = self.library_ids(["\n"])[0]
+        samples = [" the", "\nThe", "Stra\u00dfe", " \u00c9t\u00e9", "a"]
+        self.splits_words_alike = [self.word_ids(w) for w in samples] == self.library_ids(samples)
         self.value = value
         self.known: dict[str, object] = {}
         self.known_before: dict[str, object] = {}
 
+    def library_ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def word_ids(self, word: str) -> list[int]:
+        """Ids of a WORD by the merge rules, which takes half the time of the whole way."""
+        if word[0] == "\n":
+            return self.line_break + self.word_ids(word[1:])
+        if self.ignores_case:
+            word = word.lower()
+        if self.drops_spaces:
+            word = word.lstrip()
+        if word.isascii():
+            word = word.replace(" ", BYTE_LETTERS[32])
+        else:
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [token.id for token in self.merges.tokenize(word)]
+
     def cut(self, text: str) -> list[str]:
         """Units of a text, in lower case if that is all the same to the tokenizer."""
-        return UNIT.findall(text.lower() if self.ignores_case and not CASE_MATTERS.search(text) else text)
+        if self.ignores_case and not CASE_MATTERS.search(text):
+            lower = text.lower()
+            # A special string counts only as it is written: in capitals it is ordinary text.
+            if not any(s in lower for s in self.special):
+                text = lower
+        return UNIT.findall(text)
+
+    def learn(self, units: Iterable[str]) -> None:
+        """Encode new units and remember their values."""
+        others = []
+        for unit in units:
+            if self.splits_words_alike and WORD.fullmatch(unit):
+                self.known[unit] = self.value(self.word_ids(unit))
+            else:
+                others.append(unit)
+        for at in range(0, len(others), ENCODED_TOGETHER):
+            part = others[at : at + ENCODED_TOGETHER]
+            self.known.update(zip(part, map(self.value, self.library_ids(part))))
 
     def units(self, texts: Iterable[str | None]) -> Iterator[list[object]]:
         """For each text, the values of its units in order."""
@@ -82,18 +139,17 @@ class UnitEncoder:
             new = set().union(*cut).difference(self.known)
             again = new & self.known_before.keys()
             self.known.update((unit, self.known_before[unit]) for unit in again)
-            unseen = list(new - again)
-            for at in range(0, len(unseen), ENCODED_TOGETHER):
-                part = unseen[at : at + ENCODED_TOGETHER]
-                encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                self.known.update((unit, self.value(e.ids)) for unit, e in zip(part, encoded))
-            for units in cut:
-                yield [self.known[u] for u in units]
+            self.learn(new - again)
+            found = [[self.known[u] for u in units] for units in cut]
+            for unit in new:
+                if len(unit) > LONGEST_KNOWN:
+                    del self.known[unit]
+            yield from found
 
 
 def lengths(path: str, texts: Iterable[str | None]) -> Iterator[int]:
     """Number of tokens of each text."""
-    for values in UnitEncoder(path, len).units(texts):
+    for values in length_encoder(path).units(texts):
         yield sum(values)
 
 
@@ -103,5 +159,13 @@ def id_bytes(encoder: UnitEncoder, texts: Iterable[str | None]) -> Iterator[byte
         yield b"".join(values)
 
 
+@lru_cache(maxsize=1)
 def id_encoder(path: str) -> UnitEncoder:
+    """The encoder of ids as bytes. One stays in memory, so a worker's next task knows the units of the last."""
     return UnitEncoder(path, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
+
+
+@lru_cache(maxsize=1)
+def length_encoder(path: str) -> UnitEncoder:
+    """The encoder of lengths; kept like :func:`id_encoder`."""
+    return UnitEncoder(path, len)

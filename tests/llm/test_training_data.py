@@ -56,7 +56,7 @@ def test_token_counts_equal_the_library(docs):
 def test_units_give_the_ids_of_the_whole_text(name):
     """Made-up strings of letters, marks, accents and white space that stand in odd places."""
     rng = random.Random(9)
-    signs = [*"aAsStTlLéÉñßİıKΣσςЖж12²½   \t\n..,'\"!?)(]-_<\u0331\u0301\u0338\u00a0漢", "'s", "'ll ", "H\u0331", "<|endoftext|>"]
+    signs = [*"aAsStTlLéÉñßİıKΣσςЖж12²½   \t\n..,'\"!?)(]-_<\u0331\u0301\u0338\u00a0漢", "'s", "'ll ", "H\u0331", "<|endoftext|>", "<|ENDOFTEXT|>", " Word", "\u01c5"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(5000)]
     encoder = id_encoder(tokenizer_file(name))
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
