@@ -2,9 +2,10 @@
 
 A document is described by the TF-IDF weights of all its words. Words and word beginnings that
 labelled examples link with toxicity count once more, with extra weight. Its nearest examples by
-cosine come from an inverted index that keeps the largest weight of every block of examples: blocks
-that cannot hold a nearer example are skipped, so the result is exact. Their labels vote, near ones far
-more than distant ones, and the votes are balanced so that the share of toxic labels does not matter.
+cosine come from an inverted index that keeps, for each term, its largest weight in every block of
+examples. Blocks are visited by falling bound until none can hold a nearer example, so the result is exact
+and most blocks are skipped. Labels vote, near ones far more than distant ones, and the votes are balanced
+so that the share of toxic labels does not matter.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastmile.sources.store import stable
@@ -26,6 +27,10 @@ from lastmile.sources.store import stable
 MOST_EXAMPLES = 20_000
 """Labelled documents to learn from, at most; a random choice by doc_id beyond that."""
 
+MOST_CHARACTERS = 80_000_000
+"""Characters of these documents, at most; further ones of the random choice are left out. Their word counts are
+held by the driver and by every worker."""
+
 MOST_TERMS = 4096
 LEAST_EVIDENCE = 10.0
 """Log-likelihood ratio from which a term linked with toxicity gets extra weight."""
@@ -35,7 +40,10 @@ LEAST_RATIO = 4
 
 EXTRA_WEIGHT = 8.0
 NEIGHBOURS = 15
-EXAMPLES_PER_BLOCK = 512
+EXAMPLES_PER_BLOCK = 32
+LEAST_COSINE = 0.2
+"""Examples less similar than this do not vote. All fifteen together could not make a text toxic."""
+
 NEARNESS = 4
 """Power of the cosine with which an example votes."""
 
@@ -78,59 +86,78 @@ class TermIds(dict):
         return Counter(chain.from_iterable(map(self.__getitem__, (text or "").lower().split())))
 
 
-def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers and TF-IDF weights of the known terms. With the unknown ones, which weigh ``idf[-1]``, the length is 1."""
-    weights = (1 + np.log(counts)) * idf[np.maximum(terms, -1)]
-    known = terms >= 0
-    return terms[known], weights[known] / (np.linalg.norm(weights) or 1.0)
+def term_weights(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF weights; ``idf[-1]`` is that of terms that no example holds, whose numbers are negative."""
+    return (1 + np.log(counts)) * idf[np.maximum(terms, -1)]
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of the given ranges, one range after another."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 class BlockMaxIndex:
-    """Exact nearest examples by cosine over sparse unit vectors."""
+    """Exact nearest examples by cosine over sparse unit vectors.
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
+    ``terms`` and ``weights`` hold the examples one after another; ``lengths`` are their numbers of terms,
+    none of them 0. The numbers of terms are below ``n_terms``.
+    """
+
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_terms: int):
+        starts = np.cumsum(lengths) - lengths
         # Examples with the same leading term stand together, which makes block maxima telling.
-        lead = [int(t[np.argmax(w)]) if len(t) else n_terms for t, w in vectors]
+        most = np.repeat(np.maximum.reduceat(weights, starts), lengths) if len(lengths) else weights
+        lead = np.full(len(lengths), n_terms)
+        np.minimum.at(lead, np.repeat(np.arange(len(lengths)), lengths)[weights == most], terms[weights == most])
         self.order = np.argsort(lead, kind="stable")
-        self.n_blocks = -(-len(vectors) // EXAMPLES_PER_BLOCK)
-        place = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(vectors[e][0]) for e in self.order])
-        terms = np.concatenate([vectors[e][0] for e in self.order] or [np.zeros(0, np.int64)])
-        weights = np.concatenate([vectors[e][1] for e in self.order] or [np.zeros(0)]).astype(np.float32)
-        by_term = np.argsort(terms, kind="stable")
-        self.place, self.weights = place[by_term], weights[by_term]
-        # One group of postings for each term and block, in that order.
-        groups = terms[by_term] * self.n_blocks + self.place // EXAMPLES_PER_BLOCK
-        first = np.flatnonzero(np.diff(groups, prepend=-1))
-        self.groups, self.first = groups[first], np.append(first, len(groups)).astype(np.int32)
-        self.best = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
-
-    def bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each block, a cosine that none of its examples passes."""
-        low, high = np.searchsorted(self.groups, [terms * self.n_blocks, (terms + 1) * self.n_blocks])
-        n = high - low
-        at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
-        return np.bincount(self.groups[at] % self.n_blocks, np.repeat(weights, n) * self.best[at], self.n_blocks)
-
-    def cosines(self, terms: np.ndarray, weights: np.ndarray, start: int, end: int) -> np.ndarray:
-        """Cosine of every example, 0 outside the blocks from ``start`` to before ``end``."""
-        low, high = self.first[np.searchsorted(self.groups, [terms * self.n_blocks + start, terms * self.n_blocks + end])]
-        held = [slice(a, b) for a, b in zip(low.tolist(), high.tolist())]
-        shares = np.concatenate([self.weights[h] for h in held]) * np.repeat(weights, high - low)
-        return np.bincount(np.concatenate([self.place[h] for h in held]), shares, len(self.order))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The ``k`` most similar examples as (cosine, example); ties go to the lower number."""
-        if not len(terms) or not self.n_blocks:
-            return []
-        k_th = lambda x: np.partition(x, -k)[-k] if len(x) > k else 0.0
-        bounds = self.bounds(terms, weights)
-        likely = int(np.argmax(bounds))
-        least = k_th(self.cosines(terms, weights, likely, likely + 1))
-        left = np.flatnonzero(bounds >= least - 1e-9)
-        found = self.cosines(terms, weights, int(left[0]), int(left[-1]) + 1)
-        hits = np.flatnonzero((found > 0) & (found >= k_th(found) - 1e-12))
-        pairs = zip(found[hits].tolist(), self.order[hits].tolist())
-        return sorted(pairs, key=lambda x: (-round(x[0], 12), x[1]))[:k]
+        moved = ranges(starts[self.order], lengths[self.order])
+        self.terms, self.weights = terms[moved].astype(np.int32), weights[moved].astype(np.float32)
+        self.starts = np.append(0, np.cumsum(lengths[self.order]))
+        self.n_blocks = -(-len(lengths) // EXAMPLES_PER_BLOCK)
+        # The largest weight of each term in each block that holds it, by term.
+        block = np.repeat(np.arange(len(lengths)) // EXAMPLES_PER_BLOCK, lengths[self.order])
+        groups = self.terms * np.int64(max(1, self.n_blocks)) + block
+        by_group = np.argsort(groups, kind="stable")
+        first = np.flatnonzero(np.diff(groups[by_group], prepend=-1))
+        self.most = np.maximum.reduceat(self.weights[by_group], first) if len(first) else self.weights
+        self.block = block[by_group][first].astype(np.int32)
+        self.of_term = np.searchsorted(self.terms[by_group][first], np.arange(n_terms + 1)).astype(np.int32)
+        self.query = np.zeros(n_terms)
+
+    def likely_blocks(self, terms: np.ndarray, weights: np.ndarray, least: float) -> Iterator[tuple[float, int]]:
+        """(bound, block) by falling bound: no example of the block is nearer. Blocks below ``least`` are left out."""
+        low, n = self.of_term[terms], self.of_term[terms + 1] - self.of_term[terms]
+        # Examples are unit vectors, so terms add at most the length of their part of the text's vector. That
+        # spares looking up the most widespread ones while they cannot matter much.
+        spread = np.argsort(-n, kind="stable")
+        length = np.sqrt(np.cumsum(weights[spread] ** 2))
+        n_spared = int(np.searchsorted(length, least / 2))
+        rest = spread[n_spared:]
+        at = ranges(low[rest], n[rest])
+        bounds = np.bincount(self.block[at], np.repeat(weights[rest], n[rest]) * self.most[at], self.n_blocks)
+        bounds += 1e-6 + (length[n_spared - 1] if n_spared else 0.0)
+        likely = np.flatnonzero(bounds >= least)
+        return ((float(bounds[b]), int(b)) for b in likely[np.argsort(-bounds[likely], kind="stable")])
+
+    def cosines(self, block: int) -> np.ndarray:
+        """Cosine of each example of a block with the text whose weights are in ``query``."""
+        starts = self.starts[block * EXAMPLES_PER_BLOCK : (block + 1) * EXAMPLES_PER_BLOCK + 1]
+        held = slice(starts[0], starts[-1])
+        return np.add.reduceat(self.query[self.terms[held]] * self.weights[held], starts[:-1] - starts[0])
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float) -> list[tuple[float, int]]:
+        """Up to ``k`` examples with a cosine of ``least`` or more, nearest first; ties go to the lower number."""
+        self.query[terms] = weights
+        found: list[tuple[float, int]] = []
+        for bound, block in self.likely_blocks(terms, weights, least):
+            if len(found) == k and bound < -found[-1][0]:
+                break
+            cosines = self.cosines(block)
+            near = np.flatnonzero(cosines >= least)
+            examples = self.order[near + block * EXAMPLES_PER_BLOCK]
+            found = sorted(found + [(-round(c, 6), e) for c, e in zip(cosines[near].tolist(), examples.tolist())])[:k]
+        self.query[terms] = 0
+        return [(-c, e) for c, e in found]
 
 
 def copy_key(text: str | None) -> int:
@@ -150,8 +177,13 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, learn_from: Column) ->
 
     key.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("example"))
-    return stable(texts.select("doc_id", "text", "toxic", F.arrow_udf(key, "long")("text").alias("copies"))
-                  .groupBy("copies", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("one")).select("one.*", "toxic"))
+    one_each = stable(texts.select("doc_id", "text", "toxic", F.arrow_udf(key, "long")("text").alias("copies"))
+                      .groupBy("copies", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("one")).select("one.*", "toxic"))
+    # This window sees the lengths of at most MOST_EXAMPLES texts.
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").rowsBetween(Window.unboundedPreceding, 0))
+    sizes = one_each.select("doc_id", "toxic", F.coalesce(F.length("text"), F.lit(0)).alias("size")).withColumn("so_far", so_far)
+    held = sizes.filter(F.col("so_far") <= MOST_CHARACTERS).select("doc_id", "toxic")
+    return one_each.join(F.broadcast(held), ["doc_id", "toxic"])
 
 
 def telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
@@ -196,48 +228,68 @@ def describe(examples: DataFrame, telling: list[str]) -> pa.Table:
         [("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
 
 
+class Examples:
+    """What the labelled examples teach, in flat arrays: their ids and labels, term weights and the index."""
+
+    def __init__(self, described: pa.Table, telling: list[str]):
+        self.telling = telling
+        self.ids, self.toxic = described["doc_id"].to_numpy(), described["toxic"].to_numpy()
+        terms, counts = (described[c].combine_chunks().flatten().to_numpy() for c in ("terms", "counts"))
+        lengths = pc.list_value_length(described["terms"]).to_numpy()
+        is_word = terms < 0
+        self.words, number = np.unique(terms[is_word], return_inverse=True)
+        numbers = terms.astype(np.int32)
+        numbers[is_word] = number + len(telling)
+        n_terms = len(telling) + len(self.words)
+        # Documents that hold each term; the last place is for words that no example holds.
+        self.idf = np.log((len(lengths) + 1) / (np.bincount(numbers, minlength=n_terms + 1) + 1)) + 0.01
+        self.idf[: len(telling)] *= EXTRA_WEIGHT
+        weights = term_weights(numbers, counts, self.idf)
+        example = np.repeat(np.arange(len(lengths)), lengths)
+        weights /= np.sqrt(np.bincount(example, weights**2, len(lengths)))[example]
+        self.held = np.flatnonzero(lengths)  # Texts without a word are like no other.
+        self.index = BlockMaxIndex(numbers, weights, lengths[self.held], n_terms)
+
+    def nearest(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and numbers of the examples most like a text with these terms."""
+        terms = np.fromiter(counts, np.int64, len(counts))
+        weights = term_weights(terms, np.fromiter(counts.values(), np.int64, len(counts)), self.idf)
+        known = terms >= 0
+        if not known.any() or not len(self.held):
+            return np.zeros(0), np.zeros(0, np.int64)
+        near = self.index.nearest(terms[known], weights[known] / np.linalg.norm(weights), NEIGHBOURS, LEAST_COSINE)
+        return np.array([c for c, _ in near]), self.held[[e for _, e in near]] if near else np.zeros(0, np.int64)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> Callable[[Column], Column]:
     """Learn from labelled documents; returns a function that scores a text column.
 
     ``labels`` has doc_id and toxic (0 or 1); ``learn_from`` is a condition on its rows that may
     be learnt from. The score is a struct of ``score`` (0 to 1) and ``evidence``: the nearest examples
-    with their cosine and label. A text that shares no word with any example, null and empty ones
+    with their cosine and label. A text that is like no example, null and empty ones
     included, gets USUAL_SHARE; without toxic examples every score is 0.
     """
     examples = labelled_examples(docs, labels, F.lit(True) if learn_from is None else learn_from)
     n_clean, n_toxic = (examples.filter(F.col("toxic") == y).count() for y in (0, 1))
     telling = telling_terms(examples, n_toxic, n_clean) if n_toxic else []
-    described = describe(examples if n_toxic else examples.limit(0), telling)
-    example_ids, toxic = described["doc_id"].to_pylist(), described["toxic"].to_numpy()
-    terms, counts = (described[c].combine_chunks().flatten().to_numpy() for c in ("terms", "counts"))
-    words, number = np.unique(terms[terms < 0], return_inverse=True)
-    terms = terms.copy()
-    terms[terms < 0] = number + len(telling)
-    n_terms = len(telling) + len(words)
-    # Documents that hold each term; the last place is for words that no example holds.
-    idf = np.log((len(toxic) + 1) / (np.bincount(terms, minlength=n_terms + 1) + 1)) + 0.01
-    idf[: len(telling)] *= EXTRA_WEIGHT
-    ends = np.cumsum(pc.list_value_length(described["terms"]).to_numpy())[:-1]
-    vectors = [unit_vector(t, c, idf) for t, c in zip(np.split(terms, ends), np.split(counts, ends))] if len(toxic) else []
-    index = BlockMaxIndex(vectors, n_terms)
+    known = Examples(describe(examples if n_toxic else examples.limit(0), telling), telling)
     usual = USUAL_SHARE if n_toxic else 0.0
-    vote = np.where(toxic > 0, (n_clean + 1) / (n_toxic + 1) * USUAL_SHARE / (1 - USUAL_SHARE), 1.0)
+    toxic_vote = (n_clean + 1) / (n_toxic + 1) * USUAL_SHARE / (1 - USUAL_SHARE)
     evidence_type = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = TermIds(telling, words)
+        ids = TermIds(known.telling, known.words)
         for texts in batches:
             scores, evidence = [], []
             for text in texts.to_pylist():
-                found = ids.counts(text)
-                held = np.fromiter(found, np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
-                near = index.nearest(*unit_vector(*held, idf), NEIGHBOURS)
-                votes = np.array([s for s, _ in near]) ** NEARNESS
-                nearest = [e for _, e in near]
-                balanced = votes * vote[nearest] if near else votes
-                share = balanced[toxic[nearest] > 0].sum() / balanced.sum() if near else 0.0
+                cosines, near = known.nearest(ids.counts(text))
+                toxic = known.toxic[near] > 0
+                votes = cosines**NEARNESS
+                balanced = np.where(toxic, toxic_vote, 1.0) * votes
+                share = balanced[toxic].sum() / balanced.sum() if len(near) else 0.0
                 scores.append(float((votes.sum() * share + USUAL_VOTES * usual) / (votes.sum() + USUAL_VOTES)))
-                evidence.append([{"example": example_ids[e], "cosine": min(s, 1.0), "toxic": int(toxic[e])} for s, e in near[:3]])
+                shown = zip(known.ids[near[:3]].tolist(), cosines.tolist(), toxic.tolist())
+                evidence.append([{"example": e, "cosine": min(c, 1.0), "toxic": int(t)} for e, c, t in shown])
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, evidence_type)], names=["score", "evidence"])
 
     score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -83,6 +83,31 @@ def test_packed_pieces_hold_every_token_without_gaps(docs):
     assert len(sequences) <= math.ceil(sum(n for s in sequences.values() for _, n in s) / 256) + 1
 
 
+@pytest.mark.parametrize("most_open", [1, 3, 20])
+def test_the_fullest_sequence_closes_at_the_limit(most_open):
+    rng = random.Random(7)
+    sequences, free, closed = bounded_packing.OpenSequences(50, most_open), {}, 0
+    for _ in range(2000):
+        length = rng.randint(1, 50)
+        best = min((f for f in free.values() if f >= length), default=None)
+        if best is None and len(free) == most_open:
+            full = min(free.values())
+            expected_closed = [s for s, f in free.items() if f == full]
+            closed += 1
+        else:
+            expected_closed = []
+        sequence, offset = sequences.place(length)
+        assert offset == (0 if best is None else 50 - best)
+        assert (sequence in free) == (best is not None) and free.get(sequence, 50) == 50 - offset
+        free[sequence] = 50 - offset - length
+        open_now = {s for spots in sequences.at.values() for s in spots}
+        gone = free.keys() - open_now - {s for s, f in free.items() if f == 0}
+        assert len(gone) == bool(expected_closed) and gone <= set(expected_closed)
+        free = {s: f for s, f in free.items() if s in open_now}
+        assert len(free) <= most_open
+    assert closed > 20
+
+
 def test_token_matrices_decode_to_the_texts(docs):
     path = tokenizer_file("byte_bpe_50k.json")
     pieces = []
@@ -241,20 +266,27 @@ def test_fingerprints_follow_the_text(docs):
             assert by_id[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
-def test_nearest_examples_are_exact():
+def test_nearest_examples_are_exact_and_blocks_are_skipped():
+    # Twenty subjects with words of their own, and some words that all share.
     rng = np.random.default_rng(5)
-    vectors = []
-    for _ in range(300):
-        terms = rng.choice(40, rng.integers(1, 6), replace=False)
-        weights = rng.random(len(terms)) + 0.1
-        vectors.append((terms, weights / np.linalg.norm(weights)))
-    dense = np.zeros((300, 40))
-    for row, (terms, weights) in zip(dense, vectors):
-        row[terms] = weights
-    index = toxicity.BlockMaxIndex(vectors, 40)
-    for row, vector in zip(dense[:60], vectors):
+    dense = np.zeros((3000, 460))
+    for i, row in enumerate(dense):
+        row[20 * (i % 20) + rng.choice(20, rng.integers(1, 9), replace=False)] = 1
+        row[400 + rng.choice(60, 5, replace=False)] = 0.3
+    dense *= rng.random(dense.shape) + 0.1
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    dense[100] = dense[0]
+    example, terms = np.nonzero(dense)
+    index = toxicity.BlockMaxIndex(terms, dense[example, terms], np.bincount(example), 460)
+    visited, plain = [], index.cosines
+    index.cosines = lambda block: visited.append(block) or plain(block)
+    for row in dense[:100]:
+        held = np.flatnonzero(row)
+        found = index.nearest(held, row[held], 10, 0.2)
         best = np.sort(dense @ row)[::-1][:10]
-        assert [s for s, _ in index.nearest(*vector, 10)] == pytest.approx(best[best > 0])
+        assert [s for s, _ in found] == pytest.approx(best[best >= 0.2], abs=1e-5)
+        assert [e for _, e in found][0] in (0, np.argmax(dense @ row))
+    assert 100 <= len(visited) < 0.3 * 100 * index.n_blocks
 
 
 def test_toxic_words_are_learnt(spark):
