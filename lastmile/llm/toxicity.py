@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,11 @@ from pyspark.sql import functions as F
 
 from lastmile.sources.store import stable
 
-MOST_EXAMPLES = 20_000
-"""Labelled documents to learn from, at most; a random choice by doc_id beyond that."""
+MOST_EXAMPLES = 1_500
+"""Labelled documents of each label to learn from, at most; a random choice by doc_id beyond that. Ten times as
+many found no more toxic documents, and took thirty times as long to search."""
 
-MOST_CHARACTERS = 80_000_000
+MOST_CHARACTERS = 40_000_000
 """Characters of these documents, at most; further ones of the random choice are left out. Their word counts are
 held by the driver and by every worker."""
 
@@ -40,9 +40,9 @@ LEAST_RATIO = 4
 
 EXTRA_WEIGHT = 8.0
 NEIGHBOURS = 15
-EXAMPLES_PER_BLOCK = 32
-LEAST_COSINE = 0.2
-"""Examples less similar than this do not vote. All fifteen together could not make a text toxic."""
+EXAMPLES_PER_BLOCK = 8
+LEAST_COSINE = 0.3
+"""Examples less similar than this do not vote."""
 
 NEARNESS = 4
 """Power of the cosine with which an example votes."""
@@ -52,7 +52,7 @@ USUAL_SHARE = 0.1
 
 USUAL_VOTES = 0.3
 REJECT_FROM = 0.3
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -82,8 +82,12 @@ class TermIds(dict):
         found = self[token] = tuple([self.words.get(c, c) for c in codes] + [self.telling[t] for t in terms_of(token) if t in self.telling])
         return found
 
-    def counts(self, text: str | None) -> Counter:
-        return Counter(chain.from_iterable(map(self.__getitem__, (text or "").lower().split())))
+    def counts(self, text: str | None) -> dict[int, int]:
+        found: dict[int, int] = {}
+        for token, n in Counter((text or "").lower().split()).items():
+            for term in self[token]:
+                found[term] = found.get(term, 0) + n
+        return found
 
 
 def term_weights(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -122,7 +126,7 @@ class BlockMaxIndex:
         self.most = np.maximum.reduceat(self.weights[by_group], first) if len(first) else self.weights
         self.block = block[by_group][first].astype(np.int32)
         self.of_term = np.searchsorted(self.terms[by_group][first], np.arange(n_terms + 1)).astype(np.int32)
-        self.query = np.zeros(n_terms)
+        self.query = np.zeros(n_terms, np.float32)
 
     def likely_blocks(self, terms: np.ndarray, weights: np.ndarray, least: float) -> Iterator[tuple[float, int]]:
         """(bound, block) by falling bound: no example of the block is nearer. Blocks below ``least`` are left out."""
@@ -154,6 +158,8 @@ class BlockMaxIndex:
                 break
             cosines = self.cosines(block)
             near = np.flatnonzero(cosines >= least)
+            if not len(near):
+                continue
             examples = self.order[near + block * EXAMPLES_PER_BLOCK]
             found = sorted(found + [(-round(c, 6), e) for c, e in zip(cosines[near].tolist(), examples.tolist())])[:k]
         self.query[terms] = 0
@@ -167,10 +173,11 @@ def copy_key(text: str | None) -> int:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
-    """Up to MOST_EXAMPLES labelled documents: doc_id, text, toxic. Near copies count once."""
+    """Up to MOST_EXAMPLES documents of each label: doc_id, text, toxic. Near copies count once."""
     known = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & learn_from)
-    chosen = known.groupBy(F.col("doc_id").alias("example")).agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("example"), "example").limit(MOST_EXAMPLES)
+    chosen = known.groupBy(F.col("doc_id").alias("example")).agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+    some = [chosen.filter(F.col("toxic") == y).orderBy(F.xxhash64("example"), "example").limit(MOST_EXAMPLES) for y in (0, 1)]
+    chosen = some[0].unionByName(some[1])
 
     def key(texts: pa.Array) -> pa.Array:
         return pa.array([copy_key(t) for t in texts.to_pylist()], pa.int64())
@@ -179,7 +186,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, learn_from: Column) ->
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("example"))
     one_each = stable(texts.select("doc_id", "text", "toxic", F.arrow_udf(key, "long")("text").alias("copies"))
                       .groupBy("copies", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("one")).select("one.*", "toxic"))
-    # This window sees the lengths of at most MOST_EXAMPLES texts.
+    # This window sees the lengths of at most 2 * MOST_EXAMPLES texts.
     so_far = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").rowsBetween(Window.unboundedPreceding, 0))
     sizes = one_each.select("doc_id", "toxic", F.coalesce(F.length("text"), F.lit(0)).alias("size")).withColumn("so_far", so_far)
     held = sizes.filter(F.col("so_far") <= MOST_CHARACTERS).select("doc_id", "toxic")
@@ -250,7 +257,7 @@ class Examples:
         self.held = np.flatnonzero(lengths)  # Texts without a word are like no other.
         self.index = BlockMaxIndex(numbers, weights, lengths[self.held], n_terms)
 
-    def nearest(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and numbers of the examples most like a text with these terms."""
         terms = np.fromiter(counts, np.int64, len(counts))
         weights = term_weights(terms, np.fromiter(counts.values(), np.int64, len(counts)), self.idf)
