@@ -139,7 +139,7 @@ class BlockMaxIndex:
         rest = spread[n_spared:]
         at = ranges(low[rest], n[rest])
         bounds = np.bincount(self.block[at], np.repeat(weights[rest], n[rest]) * self.most[at], self.n_blocks)
-        bounds += 1e-6 + (length[n_spared - 1] if n_spared else 0.0)
+        bounds = bounds + (1e-6 + (length[n_spared - 1] if n_spared else 0.0))
         likely = np.flatnonzero(bounds >= least)
         return ((float(bounds[b]), int(b)) for b in likely[np.argsort(-bounds[likely], kind="stable")])
 

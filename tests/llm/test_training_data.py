@@ -287,6 +287,7 @@ def test_nearest_examples_are_exact_and_blocks_are_skipped():
         assert [s for s, _ in found] == pytest.approx(best[best >= 0.2], abs=1e-5)
         assert [e for _, e in found][0] in (0, np.argmax(dense @ row))
     assert 100 <= len(visited) < 0.3 * 100 * index.n_blocks
+    assert index.nearest(np.array([400]), np.array([0.01]), 10, 0.2) == []
 
 
 def test_toxic_words_are_learnt(spark):
