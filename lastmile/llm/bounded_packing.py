@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.llm.encoding import id_bytes, id_encoder, tokenizer_file
+from lastmile.llm.words import each
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
@@ -77,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
         encoder = id_encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), id_bytes(encoder, batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), id_bytes(encoder, each(batch["text"]))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

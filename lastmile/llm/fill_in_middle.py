@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastmile.llm.words import each
+
 SENTINELS = ("<P>", "<S>", "<M>")
 """What stands before the prefix, the suffix and the middle."""
 
@@ -112,7 +114,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 42, percent: int = 50, spm_perce
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), each(batch["text"])):
                 *facts, table = infill(doc_id, text or "", seed, percent, spm_percent)
                 found.append((*facts, str(table), table.sha256()))
             types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string())

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile.llm.words import WordHashes
+from lastmile.llm.words import WordHashes, each
 
 BUCKET_BITS = 20
 """Document frequencies are counted per hash bucket of words, so the lexicon has a fixed size (128
@@ -47,7 +47,7 @@ def band_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> bytes
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(1 << BUCKET_BITS, np.uint32)
         for batch in batches:
-            for text in batch["text"].to_pylist():
+            for text in each(batch["text"]):
                 buckets = distinct_terms(hashes, text or "") >> np.uint64(64 - BUCKET_BITS)
                 counts[np.unique(buckets)] += 1
         blocks = counts.reshape(-1, BLOCK)
@@ -163,23 +163,33 @@ def fingerprint_documents(docs: DataFrame, band: tuple[float, float] = IDF_BAND)
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+    def compared(prints: Fingerprinter, own: tuple, following: tuple) -> tuple:
+        doc_id, text, levels = own
+        edited = text[: len(text) - len(text) // 2] + following[1][: len(text) // 2]
+        changed = prints.levels(edited)
+        return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), as_string(levels),
+                as_string(changed), likeness(levels, changed), likeness(levels, following[2]))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprinter(lexicon)
-        own = None
+        own = first = None
         for batch in batches:
             out = []
-            for doc_id, text, borrowed in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "borrowed"))):
+            for doc_id, text, borrowed in zip(batch["doc_id"].to_pylist(), each(batch["text"]), batch["borrowed"].to_pylist()):
                 text = text or ""
                 following = (doc_id, text, prints.levels(text))
+                first = first or following
                 if own:
-                    kept = len(own[1]) - len(own[1]) // 2
-                    edited = own[1][:kept] + text[: len(own[1]) // 2]
-                    levels = prints.levels(edited)
-                    out.append((own[0], len(own[1]), hashlib.sha256(edited.encode()).hexdigest(), as_string(own[2]),
-                                as_string(levels), likeness(own[2], levels), likeness(own[2], following[2])))
+                    out.append(compared(prints, own, following))
                 own = None if borrowed else following
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+                yield table(out)
+        if own:
+            # Only a range without any doc_id borrows no document: its last one is followed by its first.
+            yield table([compared(prints, own, first)])
 
     schema = """doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,
                 near_edited double, near_next double"""

@@ -13,11 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.llm.components import components, local_roots
-from lastmile.llm.words import WordHashes, ascii_words
+from lastmile.llm.words import WordHashes, ascii_words, each
 from lastmile.sources.store import stable
 
 POSITIONS = 97
@@ -91,40 +91,45 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            ids, sets, held = [], [], 0
-            texts = batch["text"].to_pylist()
-            for i, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), texts)):
+            ids, places, sets, held = [], [], [], 0
+            for i, (doc_id, place, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["place"].to_pylist(), each(batch["text"]))):
                 ids.append(doc_id)
+                places.append(place)
                 sets.append(shingle_set(hashes, text, words))
                 held += len(sets[-1])
-                if held >= BATCH_WORDS or i == len(texts) - 1:
+                if held >= BATCH_WORDS or i == len(batch) - 1:
                     bands = band_keys(signatures(sets))
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                         pa.array([b if len(s) else None for s, b in zip(sets, bands)], pa.list_(pa.int64())),
-                    ], names=["doc_id", "n_shingles", "content", "bands"])
-                    ids, sets, held = [], [], 0
+                    ], names=["doc_id", "place", "n_shingles", "content", "bands"])
+                    ids, places, sets, held = [], [], [], 0
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, content binary, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), text_place().alias("place"), "text").mapInArrow(
+        rows, "doc_id long, place long, n_shingles long, content binary, bands array<long>")
+
+
+def text_place() -> Column:
+    """What a text is found by again: its doc_id or, without one, its hash."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
 
 
 def shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """node and full shingle set of each row of ``wanted`` (node, doc, content)."""
+    """node and full shingle set of each row of ``wanted`` (node, place, content)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             nodes, sets = [], []
-            for node, content, text in zip(*(batch[c].to_pylist() for c in ("node", "content", "text"))):
+            for node, content, text in zip(batch["node"].to_pylist(), batch["content"].to_pylist(), each(batch["text"])):
                 found = shingle_set(hashes, text, words).tobytes()
                 if xxhash.xxh3_128_digest(found) == content:
                     nodes.append(node)
                     sets.append(found)
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(wanted, "doc")
+    texts = docs.select(text_place().alias("place"), "text").join(wanted, "place")
     found = texts.select("node", "content", "text").mapInArrow(rows, "node long, shingles binary")
     return found.dropDuplicates(["node"])
 
@@ -202,11 +207,13 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     Returns one row per document: doc_id, n_shingles, component_id (the smallest doc_id reachable
     over links, itself included) and kept (doc_id = component_id). Null and empty texts have no
-    shingles and link with nothing; shorter texts are one run. Equal shingle sets are linked, rows
+    shingles and link with nothing; shorter texts are one run. A null doc_id links its neighbours like any
+    other, but names no group unless all its members lack one. Equal shingle sets are linked, rows
     that repeat a doc_id are judged by their own text, and an empty table gives no rows.
     """
     sketched = stable(sketch(docs, words))
-    classes = sketched.filter("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
+    classes = sketched.filter("n_shingles > 0").groupBy("content").agg(
+        F.min("doc_id").alias("doc"), F.min("place").alias("place"), F.first("bands").alias("bands"))
     classes = stable(classes.withColumn("node", F.monotonically_increasing_id()))
     keyed = classes.select("node", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
@@ -217,7 +224,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     pairs = keyed.join(hubs, "key").filter("node != b").select(F.col("node").alias("a"), "b").distinct()
     pairs = stable(pairs)
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    sets = stable(shingles_of(docs, classes.select("node", "doc", "content").join(nodes, "node"), words))
+    sets = stable(shingles_of(docs, classes.select("node", "place", "content").join(nodes, "node"), words))
     with_sets = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set")), "b")
     tested = stable(confirm(with_sets, percent))
@@ -226,7 +233,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("doc").alias("component_id"))
     known = rooted.join(least, "root").select("content", "component_id")
-    grouped = sketched.drop("bands").join(known, "content", "left")
+    grouped = sketched.drop("bands", "place").join(known, "content", "left")
     component = F.coalesce("component_id", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 

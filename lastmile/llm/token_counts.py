@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile.llm.encoding import UnitEncoder, tokenizer_file
+from lastmile.llm.encoding import length_encoder, tokenizer_file
+from lastmile.llm.words import each
 
 
 def token_count(text: Column, tokenizer: str) -> Column:
@@ -18,9 +19,9 @@ def token_count(text: Column, tokenizer: str) -> Column:
     """
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = UnitEncoder(tokenizer, len)
+        encoder = length_encoder(tokenizer)
         for texts in batches:
-            yield pa.array([sum(values) for values in encoder.units(texts.to_pylist())], pa.int64())
+            yield pa.array([sum(values) for values in encoder.units(each(texts))], pa.int64())
 
     count.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(count, "long")(text)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.llm.encoding import id_bytes, id_encoder, tokenizer_file
+from lastmile.llm.words import each
 
 ROWS = """input_ids binary, position_ids binary, cu_seqlens array<int>, n_tokens int, doc_ids array<long>,
           doc_starts array<long>"""
@@ -107,7 +108,7 @@ def pack_token_ids(
         encoder = id_encoder(tokenizer)
         pieces, held = [], 0
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), id_bytes(encoder, batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), id_bytes(encoder, each(batch["text"]))):
                 tokens = np.frombuffer(ids + end, "<u4").astype("<u2")
                 for start in range(0, len(tokens), seq_len):
                     pieces.append((doc_id, start, tokens[start : start + seq_len]))

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lastmile.llm.words import each
 from lastmile.sources.store import stable
 
 MOST_EXAMPLES = 1_500
@@ -52,7 +53,7 @@ USUAL_SHARE = 0.1
 
 USUAL_VOTES = 0.3
 REJECT_FROM = 0.3
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -199,7 +200,7 @@ def telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
         for batch in batches:
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            for text, toxic in zip(each(batch["text"]), batch["toxic"].to_pylist()):
                 seen[toxic > 0].update({t for token in set((text or "").lower().split()) for t in terms_of(token)})
         terms = list(seen[1])
         yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()), "toxic": pa.array(
@@ -225,7 +226,7 @@ def describe(examples: DataFrame, telling: list[str]) -> pa.Table:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = TermIds(telling, np.zeros(0, np.int64))
         for batch in batches:
-            counts = [ids.counts(text) for text in batch["text"].to_pylist()]
+            counts = [ids.counts(text) for text in each(batch["text"])]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], batch["toxic"], pa.array([list(c) for c in counts], pa.list_(pa.int64())),
                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], names=["doc_id", "toxic", "terms", "counts"])
@@ -288,7 +289,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
         ids = TermIds(known.telling, known.words)
         for texts in batches:
             scores, evidence = [], []
-            for text in texts.to_pylist():
+            for text in each(texts):
                 cosines, near = known.nearest(ids.counts(text))
                 toxic = known.toxic[near] > 0
                 votes = cosines**NEARNESS

@@ -194,6 +194,20 @@ def test_unlinked_members_of_a_group_still_meet(spark):
     assert found == {frozenset((1, 2)), frozenset((3, 4))}
 
 
+def test_near_copies_meet_around_one_without_an_id(spark):
+    base = [f"w{i}" for i in range(40)]
+    texts = [(3, [*base, "x"]), (None, base), (5, ["y", *base]), (None, ["other", "words"]), (8, ["z"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    found = {(r.doc_id, r.n_shingles): r.component_id for r in near_documents.near_documents(docs, words=3, percent=94).collect()}
+    assert found == {(3, 39): 3, (None, 38): 3, (5, 39): 3, (None, 1): None, (8, 1): 8}
+
+
+@pytest.mark.parametrize("ids", [[None] * 3, [None], [None, 1, None, 2]])
+def test_every_document_without_an_id_gets_a_fingerprint(spark, ids):
+    docs = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id long, text string")
+    assert fingerprints.fingerprint_documents(docs).count() == len(ids)
+
+
 @pytest.mark.parametrize("step", [near_documents.drop_near_copies, mixing.mixed_rows])
 def test_rows_keep_their_numbers_when_files_are_split_anew(spark, rows, tmp_path, step):
     """Rows are found again even if a later job deals the files to other tasks than the first."""
