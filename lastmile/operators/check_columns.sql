@@ -20,6 +20,8 @@ SELECT 'customers' AS table_name, customer_id AS row_id,
             WHEN length(phone_number) > 15 THEN 'length:phone_number'
             WHEN length(email) > 100 THEN 'length:email'
             WHEN address IS NULL THEN 'not_null:address'
+            WHEN length(ward) > 100 THEN 'length:ward'
+            WHEN length(district) > 100 THEN 'length:district'
             WHEN length(city) > 50 THEN 'length:city'
             WHEN created_at IS NULL THEN 'not_null:created_at' END AS violation
 FROM (SELECT customer_id, customer_name, phone_number, email, address, ward, district, city, coalesce(created_at, TIMESTAMP '2025-06-30 18:00:00') AS created_at, notes FROM (SELECT DISTINCT * FROM customers))
@@ -87,7 +89,7 @@ SELECT 'delivery_attempts' AS table_name, attempt_id AS row_id,
             WHEN failure_reason IS NULL THEN 'not_null:failure_reason'
             WHEN failure_reason IS NOT NULL AND lower(rtrim(failure_reason)) NOT IN ('no_answer', 'not_home', 'refused', 'wrong_address', 'damaged_on_arrival', 'other') THEN 'enum:failure_reason'
             WHEN contact_attempted IS NULL THEN 'not_null:contact_attempted' END AS violation
-FROM (SELECT attempt_id, delivery_id, coalesce(attempt_number, 1) AS attempt_number, attempt_time, failure_reason, contact_attempted, notes, next_attempt_scheduled, resolved_at FROM (SELECT DISTINCT * FROM delivery_attempts))
+FROM (SELECT attempt_id, delivery_id, coalesce(attempt_number, 1) AS attempt_number, attempt_time, failure_reason, coalesce(contact_attempted, false) AS contact_attempted, notes, next_attempt_scheduled, resolved_at FROM (SELECT DISTINCT * FROM delivery_attempts))
 UNION ALL
 SELECT 'order_issues' AS table_name, issue_id AS row_id,
        CASE WHEN issue_id IS NULL THEN 'not_null:issue_id'
@@ -120,4 +122,4 @@ SELECT 'expenses' AS table_name, expense_id AS row_id,
             WHEN amount IS NULL THEN 'not_null:amount'
             WHEN expense_date IS NULL THEN 'not_null:expense_date'
             WHEN created_at IS NULL THEN 'not_null:created_at' END AS violation
-FROM (SELECT expense_id, delivery_id, expense_type, coalesce(amount, 0) AS amount, description, expense_date, coalesce(created_at, TIMESTAMP '2025-06-30 18:00:00') AS created_at FROM (SELECT DISTINCT * FROM expenses))
+FROM (SELECT expense_id, delivery_id, expense_type, coalesce(amount, 0) AS amount, description, coalesce(expense_date, DATE '2025-06-30') AS expense_date, coalesce(created_at, TIMESTAMP '2025-06-30 18:00:00') AS created_at FROM (SELECT DISTINCT * FROM expenses))

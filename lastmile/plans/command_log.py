@@ -18,7 +18,9 @@ escalation could create, and the order in which fails and refunds book expense i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -119,13 +121,14 @@ def _first_conflict(t: Tables, reqs: DataFrame) -> int | None:
         F.min(F.when(F.col("_reads_new_d"), F.col("request_id"))).alias("rd"),
         F.min(F.when(F.col("_refund"), F.col("request_id"))).alias("rf"),
         F.min(F.when(F.col("_reads_new_i"), F.col("request_id"))).alias("ri"),
-    )
+        F.min(F.when(F.col("_creates_d"), F.col("request_id"))).alias("cd"),
+        F.min(F.when(F.col("_creates_i"), F.col("request_id"))).alias("ci"),
+    ).first()
     # Creations or bookings that come after an earlier request applied later in the fixed order.
-    late = flags.join(g).filter(
-        (F.col("_creates_d") & (F.col("request_id") > F.col("rd")))
-        | (F.col("_books") & (F.col("request_id") > F.col("rf")))
-        | (F.col("_creates_i") & (F.col("request_id") > F.col("ri")))
-    ).select("request_id")
+    # Nor can the order and vehicle of a delivery or issue be known before it is stored.
+    orders = [("_creates_d", g.rd), ("_books", g.rf), ("_creates_i", g.ri), ("_reads_new_d", g.cd), ("_reads_new_i", g.ci)]
+    after = [F.col(flag) & (F.col("request_id") > first) for flag, first in orders if first is not None]
+    late = flags.filter(reduce(Column.__or__, after, F.lit(False))).select("request_id")
     first = hit.select("request_id").unionByName(late).agg(F.min("request_id")).first()[0]
     return None if first is None else int(first)
 
@@ -150,11 +153,8 @@ def _apply_segment(t: Tables, seg: DataFrame, kinds: set[str], as_of: str | None
         reqs = seg.filter(F.col("kind") == kind)
         applied = ops[kind](t, reqs, as_of=as_of)
         outs.append(stable(_outcomes(kind, applied)))
-        new = dict(applied.tables)
-        if "delivery_rescheduled" in new and t.has("delivery_rescheduled"):
-            new["delivery_rescheduled"] = t.table("delivery_rescheduled").unionByName(new["delivery_rescheduled"])
-        changed |= set(new)
-        t = t.replace(**new)
+        changed |= set(applied.tables)
+        t = t.replace(**applied.tables)
     return t.replace(**{name: stable(t.table(name)) for name in changed}), outs
 
 

@@ -153,6 +153,8 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "phone_number": {"required": True, "max_len": 15},
         "email": {"max_len": 100},
         "address": {"required": True},
+        "ward": {"max_len": 100},
+        "district": {"max_len": 100},
         "city": {"max_len": 50},
         "created_at": {"default": "as_of", "required": True},
     },
@@ -203,7 +205,7 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "attempt_number": {"default": "1", "required": True},
         "attempt_time": {"required": True},
         "failure_reason": {"required": True, "enum": FAILURE_REASONS},
-        "contact_attempted": {"required": True},
+        "contact_attempted": {"required": True, "default": "false"},
     },
     "order_issues": {
         "issue_id": {"required": True},
@@ -227,7 +229,7 @@ COLUMN_RULES: dict[str, dict[str, dict]] = {
         "delivery_id": {"required": True},
         "expense_type": {"required": True, "enum": EXPENSE_TYPES},
         "amount": {"default": "0", "required": True},
-        "expense_date": {"required": True},
+        "expense_date": {"required": True, "default": "as_of_date"},
         "created_at": {"default": "as_of", "required": True},
     },
 }

@@ -75,14 +75,6 @@ class CommandStore:
         self.mark_done(epoch)
 
 
-def _with_reschedules(t: Tables) -> Tables:
-    if t.has("delivery_rescheduled"):
-        return t
-    from lastmile.schema import RESCHEDULE_SCHEMA
-
-    return t.replace(delivery_rescheduled=t.spark.createDataFrame([], RESCHEDULE_SCHEMA))
-
-
 def apply_batch(store: CommandStore, batch: DataFrame, epoch: int, as_of: str | None = None) -> None:
     """Apply one micro-batch of requests; a no-op when this epoch is already committed.
     Intermediate tables of the batch live in a scratch folder removed after the batch commits."""
@@ -109,10 +101,10 @@ def _apply_batch(store: CommandStore, batch: DataFrame, epoch: int, as_of: str |
         # Nothing new: the latest committed version stays current.
         return
     if applied_max is None or bounds > applied_max:
-        t, new_out = command_log.apply_requests(_with_reschedules(store.tables(last)), fresh, as_of)
+        t, new_out = command_log.apply_requests(store.tables(last), fresh, as_of)
         outcomes = new_out if last is None else store.outcomes(last).unionByName(new_out)
     else:
-        t, outcomes = command_log.apply_requests(_with_reschedules(store.tables(None)), log, as_of)
+        t, outcomes = command_log.apply_requests(store.tables(None), log, as_of)
     store.write(epoch, t, outcomes, log)
 
 

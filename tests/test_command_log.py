@@ -93,6 +93,9 @@ def test_request_stream_restarts_without_repeating_effects(spark):
     for name in ["order_categories", "customers", "customer_preferences", "vehicles", "parcel_orders",
                  "deliveries", "delivery_attempts", "order_issues", "delivery_ratings", "expenses"]:
         t.table(name).write.parquet(f"{base}/{name}.parquet")
+    moved = [{"reschedule_id": i, "original_delivery_id": 1, "reason": "weather", "old_scheduled_date": day("2025-06-02"),
+              "new_scheduled_date": day("2025-06-03"), "created_at": ts("2025-06-02")} for i in (4, 9)]
+    table(spark, "delivery_rescheduled", moved).write.parquet(f"{base}/delivery_rescheduled.parquet")
     reqs = _requests(spark, seed=5, n=10)
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Second file repeats a request of the first (an exact copy) and arrives after a restart.
@@ -108,3 +111,6 @@ def test_request_stream_restarts_without_repeating_effects(spark):
     last = store.committed()[-1]
     expenses = spark.read.parquet(f"{out}/v/v{last}/tables/expenses")
     assert expenses.count() == expenses.select("expense_id").distinct().count()
+    # Stored date changes stay, and new ones are numbered after them.
+    changes = [r.reschedule_id for r in store.tables(last).table("delivery_rescheduled").collect()]
+    assert len(changes) > 2 and sorted(changes) == [4, 9, *range(10, 8 + len(changes))]
