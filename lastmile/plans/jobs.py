@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastmile.operators import audit, metrics, notifications, promises, quality, reports, views
+from lastmile.operators import audit, metrics, notifications, promises, quality, reports, road, views
 from lastmile.plans import ingest
 from lastmile.sources import exports, sql
 from lastmile.sources.store import new_run_dir
@@ -261,6 +261,11 @@ def login_lockouts(spark: SparkSession, path: str) -> DataFrame:
     return audit.login_lockouts(audit.login_attempts(audit.parse_audit_log(raw, keep_line=True)))
 
 
+def users_login_audit(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return audit.users_login_audit(audit.parse_audit_log(t.table("audit_log"), keep_line=True), t.users)
+
+
 # Streams over the audit log: the folder's audit_log Parquet file(s) are the arriving data.
 def stream_audit_log_ingest(spark: SparkSession, path: str) -> DataFrame:
     run = new_run_dir(spark, "stream_audit_log_ingest")
@@ -309,3 +314,17 @@ def sla_report(spark: SparkSession, path: str) -> DataFrame:
 
 def preference_breaches(spark: SparkSession, path: str) -> DataFrame:
     return promises.preference_breaches(_t(spark, path))
+
+
+# On the road
+def run_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """Sheets written by day, so that one day can be read alone."""
+    run = new_run_dir(spark, "run_sheets")
+    sheets = road.run_sheets(_t(spark, path))
+    # Days become whole files, and a day too large for one task is split.
+    sheets.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(run)
+    return spark.read.schema(sheets.schema).parquet(run).select(*sheets.columns)
+
+
+def state_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return road.state_conflicts(_t(spark, path))

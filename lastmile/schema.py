@@ -100,6 +100,10 @@ SCHEMAS: dict[str, StructType] = {
         ("old_scheduled_date", D, True), ("new_scheduled_date", D, True), ("new_time_slot", S, True),
         ("auto_scheduled", B, True), ("notes", S, True), ("created_at", TS, True),
     ),
+    "users": _struct(
+        ("user_id", L, False), ("username", S, True), ("role", S, True), ("full_name", S, True), ("email", S, True),
+        ("is_active", B, True), ("created_at", TS, True), ("updated_at", TS, True),
+    ),
     "audit_log": _struct(("file_name", S, False), ("line_number", L, False), ("line", S, True)),
 }
 

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 import lastmile.operators
-from lastmile.operators import audit, metrics, mutations, quality, reports, views, workflows
+from lastmile.operators import audit, metrics, mutations, quality, reports, road, views, workflows
 from lastmile.plans import ingest
 from lastmile.schema import SCHEMAS
 from lastmile.sources import exports, sql
@@ -91,6 +91,9 @@ QUERIES = {
     "auto_assign": lambda t: workflows.auto_assign(t).outcomes,
     "assign_deliveries": lambda t: workflows.assign_deliveries(t).outcomes,
     "login_lockouts": lambda t: audit.login_lockouts(audit.login_attempts(audit.parse_audit_log(t.table("audit_log"), True))),
+    "users_login_audit": lambda t: audit.users_login_audit(audit.parse_audit_log(t.table("audit_log"), True), t.users),
+    "run_sheets": lambda t: road.run_sheets(t),
+    "state_conflicts": lambda t: road.state_conflicts(t),
     "export_invoices": lambda t: exports.invoice_sheets(t),
     "run_sql": lambda t: sql.run_sql(t, sql.FLEET_LOAD_SQL, {"availability": "available"}),
     "delete_customers": lambda t: mutations.delete_customers(t).outcomes,
