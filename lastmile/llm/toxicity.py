@@ -75,14 +75,19 @@ class TermIds(dict):
     def __init__(self, telling: list[str], words: np.ndarray):
         super().__init__()
         self.telling = {term: i for i, term in enumerate(telling)}
+        self.beginnings = {term[:4] for term in telling}
         self.words = dict(zip(words.tolist(), range(len(telling), len(telling) + len(words))))
 
     def __missing__(self, token: str) -> tuple[int, ...]:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        codes = [~(xxhash.xxh3_64_intdigest(w) >> 1) for w in LETTERS.findall(token)]
-        found = self[token] = tuple([self.words.get(c, c) for c in codes] + [self.telling[t] for t in terms_of(token) if t in self.telling])
-        return found
+        words = [token] if token.isalpha() else LETTERS.findall(token)
+        found = [self.words.get(c, c) for c in [~(xxhash.xxh3_64_intdigest(w) >> 1) for w in words]]
+        # Few words begin like a telling term; only those are looked at closely.
+        if any((w + "$")[:4] in self.beginnings for w in words):
+            found += [self.telling[t] for t in terms_of(token) if t in self.telling]
+        self[token] = tuple(found)
+        return self[token]
 
     def counts(self, text: str | None) -> dict[int, int]:
         found: dict[int, int] = {}
