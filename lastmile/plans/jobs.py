@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastmile.operators import audit, metrics, notifications, promises, quality, reports, road, views
+from lastmile.operators import audit, dispatch, metrics, notifications, promises, quality, reports, road, views
 from lastmile.plans import ingest
 from lastmile.sources import exports, sql
 from lastmile.sources.store import new_run_dir
@@ -317,6 +317,10 @@ def preference_breaches(spark: SparkSession, path: str) -> DataFrame:
 
 
 # On the road
+def plan_dispatch(spark: SparkSession, path: str) -> DataFrame:
+    return dispatch.plan_dispatch(_t(spark, path))
+
+
 def run_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Sheets written by day, so that one day can be read alone."""
     run = new_run_dir(spark, "run_sheets")
