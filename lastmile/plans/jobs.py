@@ -15,7 +15,7 @@ from lastmile.plans import ingest
 from lastmile.sources import exports, sql
 from lastmile.sources.store import new_run_dir
 from lastmile.sources.tables import read_tables
-from lastmile.streaming import audit_streams, command_stream
+from lastmile.streaming import at_risk_stream, audit_streams, command_stream
 
 
 def _t(spark: SparkSession, path: str):
@@ -303,6 +303,13 @@ def stream_commands(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stream_at_risk(spark: SparkSession, path: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_at_risk")
+    return at_risk_stream.stream_at_risk(
+        spark, path, f"{path}/delivery_attempts*.parquet", f"{run}/versions", f"{run}/checkpoint"
+    )
+
+
 # Promises to senders and recipients
 def delivery_rescheduled_history(spark: SparkSession, path: str) -> DataFrame:
     return promises.delivery_rescheduled_history(_t(spark, path))

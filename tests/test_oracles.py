@@ -19,9 +19,16 @@ from lastmile.plans import ingest
 from lastmile.schema import SCHEMAS
 from lastmile.sources import exports, sql
 from lastmile.sources.tables import read_tables
+from lastmile.streaming import at_risk_stream
 
 SQL_DIR = Path(lastmile.operators.__file__).parent
 
+
+def at_risk_stretches(t):
+    orders = at_risk_stream.open_orders(t)
+    return at_risk_stream.at_risk_stretches(orders, at_risk_stream.attempts_on(t, orders, t.delivery_attempts))
+
+
 QUERIES = {
     "at_risk_deliveries": lambda t: views.at_risk_deliveries(t),
     "cost_per_order": lambda t: views.cost_per_order(t),
@@ -93,6 +100,7 @@ QUERIES = {
     "login_lockouts": lambda t: audit.login_lockouts(audit.login_attempts(audit.parse_audit_log(t.table("audit_log"), True))),
     "users_login_audit": lambda t: audit.users_login_audit(audit.parse_audit_log(t.table("audit_log"), True), t.users),
     "run_sheets": lambda t: road.run_sheets(t),
+    "stream_at_risk": at_risk_stretches,
     "state_conflicts": lambda t: road.state_conflicts(t),
     "export_invoices": lambda t: exports.invoice_sheets(t),
     "run_sql": lambda t: sql.run_sql(t, sql.FLEET_LOAD_SQL, {"availability": "available"}),
