@@ -14,10 +14,14 @@ workflows, kind by kind, in the fixed order assign, fail, complete, resolve:
 Rows created inside the log are handled the same way: a fail or complete naming a delivery id
 that an earlier assignment could still create, a resolve naming an issue id an earlier
 escalation could create, and the order in which fails and refunds book expense ids.
+
+Only the rows that the log can read or change are worked on; the stored tables are read to find them, and the result
+is the changed rows. So the cost of the segments follows the number of requests.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,10 +31,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from lastmile.functions.exprs import norm
 from lastmile.operators import mutations, workflows
 from lastmile.operators.mutations import max_id
-from lastmile.schema import FAILURE_REASONS
+from lastmile.schema import FAILURE_REASONS, PRIMARY_KEYS, SCHEMAS
 from lastmile.sources.store import stable
 from lastmile.sources.tables import Tables
 
+CHANGED_TABLES = [
+    "parcel_orders", "deliveries", "vehicles", "delivery_attempts", "expenses", "order_issues", "delivery_rescheduled",
+]
+
 KINDS = ["assign", "fail", "complete", "resolve"]
 """Application order inside a segment."""
 
@@ -158,8 +166,64 @@ def _apply_segment(t: Tables, seg: DataFrame, kinds: set[str], as_of: str | None
     return t.replace(**{name: stable(t.table(name)) for name in changed}), outs
 
 
+def concerned_rows(t: Tables, reqs: DataFrame) -> Tables:
+    """The rows that ``reqs`` can read or change, and the last row of each table, after which new ids are numbered."""
+
+    def pick(name: str, *ids: DataFrame) -> DataFrame:
+        key, rows = PRIMARY_KEYS[name], getattr(t, name)
+        wanted = reduce(DataFrame.union, [*ids, rows.agg(F.max(key))]).toDF(key).distinct()
+        return stable(rows.join(wanted, key, "left_semi"))
+
+    on_day = t.deliveries.join(reqs.select("vehicle_id", "scheduled_date"), ["vehicle_id", "scheduled_date"], "left_semi")
+    deliveries = pick("deliveries", reqs.select("delivery_id"), on_day.select("delivery_id"))
+    issues = pick("order_issues", reqs.select("issue_id"))
+    orders = pick("parcel_orders", *[df.select("order_id") for df in (reqs, deliveries, issues)])
+    tried = t.delivery_attempts.join(reqs.select("delivery_id"), "delivery_id", "left_semi")
+    return t.replace(
+        deliveries=deliveries, order_issues=issues, parcel_orders=orders,
+        vehicles=pick("vehicles", *[df.select("vehicle_id") for df in (reqs, deliveries)]),
+        delivery_attempts=pick("delivery_attempts", tried.select("attempt_id")),
+        expenses=pick("expenses"), delivery_rescheduled=pick("delivery_rescheduled"),
+        customer_preferences=stable(t.customer_preferences.join(orders.select("customer_id"), "customer_id", "left_semi")),
+    )
+
+
+def put_in_place(stored: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``stored`` with the rows of ``changed`` added, or put in place of those with the same key."""
+    return stored.join(changed.select(key), key, "left_anti").select(*stored.columns).unionByName(changed)
+
+
+@dataclass
+class Replay:
+    """What a log did: the concerned rows before and after it, and one outcome row per request."""
+
+    requests: DataFrame
+    before: Tables
+    after: Tables
+    outcomes: DataFrame
+
+    def changed(self, name: str) -> DataFrame:
+        """Rows of a table that were added or altered, in full."""
+        key, after = PRIMARY_KEYS[name], self.after.table(name)
+        return after.join(after.exceptAll(self.before.table(name)).select(key), key, "left_semi").select(*SCHEMAS[name].names)
+
+    def changes(self) -> dict[str, DataFrame]:
+        return {name: self.changed(name) for name in CHANGED_TABLES}
+
+
+def with_changes(t: Tables, changes: dict[str, DataFrame]) -> Tables:
+    """The tables as a log left them; all rows that it did not change stay as stored."""
+    return t.replace(**{name: put_in_place(t.table(name), rows, PRIMARY_KEYS[name]) for name, rows in changes.items()})
+
+
 def apply_requests(t: Tables, reqs: DataFrame, as_of: str | None = None) -> tuple[Tables, DataFrame]:
-    """Apply requests as if one at a time in request_id order; return the new tables and one
+    """Apply requests as if one at a time in request_id order; return the new tables and the outcomes of ``replay``."""
+    done = replay(t, reqs, as_of)
+    return with_changes(t, {name: stable(rows) for name, rows in done.changes().items()}), done.outcomes
+
+
+def replay(t: Tables, reqs: DataFrame, as_of: str | None = None) -> Replay:
+    """Apply requests as if one at a time in request_id order; the outcomes are one
     (request_id, kind, outcome) row per distinct request. Unknown kinds get outcome NULL."""
     r = reqs.dropDuplicates(["request_id"]).withColumn("kind", norm("kind"))
     unknown = r.filter(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))).select(
@@ -167,6 +231,8 @@ def apply_requests(t: Tables, reqs: DataFrame, as_of: str | None = None) -> tupl
     )
     order = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
     pending = stable(r.filter(F.col("kind").isin(*KINDS)).withColumn("ord", F.element_at(order, F.col("kind"))))
+    requests, before = pending, concerned_rows(t, pending)
+    t = before
     outs: list[DataFrame] = [unknown]
     while not pending.isEmpty():
         cut = _first_conflict(t, pending)
@@ -180,5 +246,5 @@ def apply_requests(t: Tables, reqs: DataFrame, as_of: str | None = None) -> tupl
     result = outs[0]
     for o in outs[1:]:
         result = result.unionByName(o)
-    return t, result
+    return Replay(requests, before, t, result)
 

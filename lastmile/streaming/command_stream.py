@@ -1,7 +1,7 @@
 """Apply dispatcher requests arriving on a stream, with their side effects.
 
 Each micro-batch is handled in ``foreachBatch``: new distinct requests (by request_id) are
-applied to the latest committed table versions and a new version folder is written, with a
+applied to the latest committed version and a new folder of changed rows is written, with a
 ``_DONE`` marker last. A micro-batch replayed after a failure finds its marker and does nothing,
 so effects are never applied twice. If a batch brings a request older than one already applied
 (arrival out of request order), the whole log is re-applied from the base snapshot, so the
@@ -14,18 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.plans import command_log
-from lastmile.schema import SCHEMAS
+from lastmile.schema import PRIMARY_KEYS, SCHEMAS
 from lastmile.sources.store import scratch, stable
 from lastmile.sources.tables import Tables, read_tables
 
-CHANGED_TABLES = [
-    "parcel_orders", "deliveries", "vehicles", "delivery_attempts", "expenses", "order_issues", "delivery_rescheduled",
-]
-
-
 class CommandStore:
-    """Versions written by the stream under ``root``: ``v<epoch>/tables/<name>``,
-    ``v<epoch>/outcomes``, ``v<epoch>/requests`` and the ``v<epoch>/_DONE`` marker."""
+    """Versions written by the stream under ``root``: ``v<epoch>/changes/<name>`` (all rows that differ from the base
+    tables so far, in full), ``v<epoch>/outcomes``, ``v<epoch>/requests`` and the ``v<epoch>/_DONE`` marker."""
 
     def __init__(self, spark: SparkSession, root: str, base: str):
         self.spark, self.root, self.base = spark, root.rstrip("/"), base
@@ -51,15 +46,14 @@ class CommandStore:
         fs, jvm = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v{epoch}/_DONE"), True).close()
 
+    def changes(self, epoch: int) -> dict[str, DataFrame]:
+        return {name: self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/v{epoch}/changes/{name}")
+                for name in command_log.CHANGED_TABLES}
+
     def tables(self, epoch: int | None) -> Tables:
+        """The base tables with the changes of a version put in place."""
         t = read_tables(self.spark, self.base)
-        if epoch is None:
-            return t
-        frames = {}
-        for name in CHANGED_TABLES:
-            path = f"{self.root}/v{epoch}/tables/{name}"
-            frames[name] = self.spark.read.parquet(path)
-        return t.replace(**frames)
+        return t if epoch is None else command_log.with_changes(t, self.changes(epoch))
 
     def outcomes(self, epoch: int) -> DataFrame:
         return self.spark.read.schema(command_log.OUTCOME_SCHEMA).parquet(f"{self.root}/v{epoch}/outcomes")
@@ -67,9 +61,9 @@ class CommandStore:
     def requests(self, epoch: int) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["action_requests"]).parquet(f"{self.root}/v{epoch}/requests")
 
-    def write(self, epoch: int, t: Tables, outcomes: DataFrame, requests: DataFrame) -> None:
-        for name in CHANGED_TABLES:
-            t.table(name).write.mode("overwrite").parquet(f"{self.root}/v{epoch}/tables/{name}")
+    def write(self, epoch: int, changes: dict[str, DataFrame], outcomes: DataFrame, requests: DataFrame) -> None:
+        for name, rows in changes.items():
+            rows.write.mode("overwrite").parquet(f"{self.root}/v{epoch}/changes/{name}")
         outcomes.write.mode("overwrite").parquet(f"{self.root}/v{epoch}/outcomes")
         requests.write.mode("overwrite").parquet(f"{self.root}/v{epoch}/requests")
         self.mark_done(epoch)
@@ -100,12 +94,15 @@ def _apply_batch(store: CommandStore, batch: DataFrame, epoch: int, as_of: str |
     if bounds is None:
         # Nothing new: the latest committed version stays current.
         return
-    if applied_max is None or bounds > applied_max:
-        t, new_out = command_log.apply_requests(store.tables(last), fresh, as_of)
-        outcomes = new_out if last is None else store.outcomes(last).unionByName(new_out)
+    if last is None or bounds <= applied_max:
+        done_now = command_log.replay(store.tables(None), log, as_of)
+        changes, outcomes = done_now.changes(), done_now.outcomes
     else:
-        t, outcomes = command_log.apply_requests(store.tables(None), log, as_of)
-    store.write(epoch, t, outcomes, log)
+        done_now = command_log.replay(store.tables(last), fresh, as_of)
+        outcomes = store.outcomes(last).unionByName(done_now.outcomes)
+        changes = {name: command_log.put_in_place(rows, stable(done_now.changed(name)), PRIMARY_KEYS[name])
+                   for name, rows in store.changes(last).items()}
+    store.write(epoch, changes, outcomes, log)
 
 
 def stream_commands(spark: SparkSession, base: str, source: str, out_dir: str, checkpoint: str,

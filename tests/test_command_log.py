@@ -109,7 +109,7 @@ def test_request_stream_restarts_without_repeating_effects(spark):
     assert sorted(streamed.collect()) == sorted(batch.collect())
     store = command_stream.CommandStore(spark, f"{out}/v", base)
     last = store.committed()[-1]
-    expenses = spark.read.parquet(f"{out}/v/v{last}/tables/expenses")
+    expenses = store.tables(last).table("expenses")
     assert expenses.count() == expenses.select("expense_id").distinct().count()
     # Stored date changes stay, and new ones are numbered after them.
     changes = [r.reschedule_id for r in store.tables(last).table("delivery_rescheduled").collect()]
