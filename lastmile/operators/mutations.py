@@ -88,19 +88,22 @@ def complete_deliveries(t: Tables, reqs: DataFrame | None = None, as_of: str | N
 
     Any prior status is overwritten and delivery_date is left alone. Only the first completion of
     a delivery that was not already completed marks its order delivered and frees its vehicle;
-    repeats report 'already_completed'. Unknown deliveries report 'not_found'.
+    repeats report 'already_completed'. Unknown deliveries report 'not_found'. Where ``reqs`` names in
+    ``failed_by`` the last request before that failed the delivery, the next completion is a first one again.
     """
     reqs = requests_of(t, "complete") if reqs is None else reqs
-    r = reqs.select("request_id", "delivery_id")
+    failed_by = F.col("failed_by") if "failed_by" in reqs.columns else F.lit(None).cast(LongType())
+    r = reqs.select("request_id", "delivery_id", failed_by.isNotNull().alias("_failed"), F.coalesce(failed_by, F.lit(0)).alias("_since"))
     d = t.deliveries.select(
         "delivery_id", "order_id", "vehicle_id", is_in("status", "completed").alias("_was_done"), F.lit(True).alias("_known")
     )
     j = r.join(d, "delivery_id", "left")
-    first = j.filter(F.col("_known")).groupBy("delivery_id").agg(F.min("request_id").alias("_first"))
-    j = j.join(first, "delivery_id", "left")
+    spell = ["delivery_id", "_failed", "_since"]
+    first = j.filter(F.col("_known")).groupBy(*spell).agg(F.min("request_id").alias("_first"))
+    j = j.join(first, spell, "left")
     code = (
         F.when(F.col("_known").isNull(), "not_found")
-        .when(~F.col("_was_done") & (F.col("request_id") == F.col("_first")), "completed")
+        .when((F.col("_failed") | ~F.col("_was_done")) & (F.col("request_id") == F.col("_first")), "completed")
         .otherwise("already_completed")
     )
     outcomes = j.select("request_id", "delivery_id", code.alias("code"), "order_id", "vehicle_id")

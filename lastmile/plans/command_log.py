@@ -2,21 +2,24 @@
 
 Requests of different kinds interact through the rows they share: completing a delivery frees
 its vehicle for a later assignment, a refund returns an order unless a completion delivered it
-first, and so on. The log is cut into segments that can each be applied with the set-based
-workflows, kind by kind, in the fixed order assign, fail, complete, resolve:
+first, and so on. Each kind is applied once for the whole log with its set-based workflow, and the
+workflows are told what the requests of other kinds did before each request:
 
-* within one kind, each workflow already equals one-at-a-time processing;
-* two requests of different kinds conflict when they touch the same order, vehicle, delivery
-  or issue and the earlier one's kind is applied later in the fixed order. A segment ends just
-  before the first such conflict, so inside a segment the fixed order gives the same result as
-  request order.
+* a failed attempt depends only on the delivery's earlier attempts;
+* a completion depends also on whether the delivery was given up since the completion before it;
+* a resolution always succeeds on a known issue;
+* no request makes an order pending again, so an assignment needs its order's first change only,
+  and the request that last freed its vehicle. Vehicles free several times are taken once each time.
 
-Rows created inside the log are handled the same way: a fail or complete naming a delivery id
-that an earlier assignment could still create, a resolve naming an issue id an earlier
-escalation could create, and the order in which fails and refunds book expense ids.
+What an order, vehicle or delivery is at the end follows from the last request that changed it.
+
+Requests may name deliveries that earlier assignments of the log create. Their ids depend on which
+assignments are accepted, so the log is applied again with the deliveries found, until no named one
+changes. What a request does depends on earlier requests only, so each pass settles at least the next
+such delivery and all that follows from it, and the last pass equals one-at-a-time processing.
 
 Only the rows that the log can read or change are worked on; the stored tables are read to find them, and the result
-is the changed rows. So the cost of the segments follows the number of requests.
+is the changed rows. So the cost follows the number of requests, however they depend on each other.
 """
 
 from __future__ import annotations
@@ -24,14 +27,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lastmile.functions.exprs import norm
+from lastmile.functions.exprs import as_of_ts, is_in, norm
 from lastmile.operators import mutations, workflows
 from lastmile.operators.mutations import max_id
-from lastmile.schema import FAILURE_REASONS, PRIMARY_KEYS, SCHEMAS
+from lastmile.schema import PRIMARY_KEYS, SCHEMAS
 from lastmile.sources.store import stable
 from lastmile.sources.tables import Tables
 
@@ -40,115 +43,21 @@ CHANGED_TABLES = [
 ]
 
 KINDS = ["assign", "fail", "complete", "resolve"]
-"""Application order inside a segment."""
+"""The kinds of requests, in the order in which a segment of the log applies them."""
 
 OUTCOME_SCHEMA = StructType([
     StructField("request_id", LongType()), StructField("kind", StringType()), StructField("outcome", StringType()),
 ])
 
 
-def _touched(t: Tables, reqs: DataFrame) -> DataFrame:
-    """(request_id, ord, key_type, key_id, reads, writes): the order ('o'), vehicle ('v') and
-    delivery status ('d') each request reads or writes, judged against the current tables.
-
-    A fail's outcome depends only on its reason and attempt number, so it is known up front: only
-    a give-up (3rd attempt or later) writes the delivery, its order and its vehicle. A completion
-    writes the order and vehicle only when the delivery is not already completed (or an earlier
-    give-up failed it). Refunds and resends read and write the issue's order.
-    """
-    d = t.deliveries.select(
-        "delivery_id", F.col("order_id").alias("_d_order"), F.col("vehicle_id").alias("_d_vehicle"),
-        F.coalesce(norm("status") == "completed", F.lit(False)).alias("_d_done"), F.lit(True).alias("_d_known"),
-    )
-    i = t.order_issues.select("issue_id", F.col("order_id").alias("_i_order"), F.lit(True).alias("_i_known"))
-    top = t.delivery_attempts.groupBy("delivery_id").agg(F.max("attempt_number").alias("_max_no"))
-    r = reqs.join(d, "delivery_id", "left").join(i, "issue_id", "left").join(top, "delivery_id", "left")
-    k = F.col("kind")
-    fail_ok = (k == "fail") & F.col("_d_known").isNotNull() & norm("failure_reason").isin(*FAILURE_REASONS)
-    # Requests naming one delivery are few; both windows see one delivery's requests only.
-    per_delivery = Window.partitionBy("delivery_id").orderBy("request_id")
-    number = F.coalesce("_max_no", F.lit(0)) + F.sum(F.when(fail_ok, 1).otherwise(0)).over(
-        per_delivery.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    gives_up = fail_ok & ~norm("failure_reason").isin("refused", "damaged_on_arrival") & (number >= 3)
-    r = r.withColumn("_gives_up", gives_up)
-    r = r.withColumn(
-        "_first_give_up", F.min(F.when(F.col("_gives_up"), F.col("request_id"))).over(Window.partitionBy("delivery_id"))
-    )
-    completes = (k == "complete") & F.col("_d_known").isNotNull()
-    first_completion = completes & (~F.col("_d_done") | F.coalesce(F.col("_first_give_up") < F.col("request_id"), F.lit(False)))
-    returns = (k == "resolve") & F.col("_i_known").isNotNull() & norm("resolution").isin("refund", "resend")
-    moves_parent = F.col("_gives_up") | first_completion
-    keys = F.array(
-        F.struct(F.lit("o").alias("t"), F.when(k == "assign", F.col("order_id")).when(moves_parent, F.col("_d_order"))
-                 .when(returns, F.col("_i_order")).alias("id"), F.lit(True).alias("w")),
-        F.struct(F.lit("v").alias("t"), F.when(k == "assign", F.col("vehicle_id"))
-                 .when(moves_parent, F.col("_d_vehicle")).alias("id"), F.lit(True).alias("w")),
-        F.struct(F.lit("d").alias("t"), F.when(completes | F.col("_gives_up"), F.col("delivery_id")).alias("id"),
-                 F.lit(True).alias("w")),
-    )
-    out = r.select("request_id", "ord", F.explode(keys).alias("_k"))
-    return out.select(
-        "request_id", "ord", F.col("_k.t").alias("key_type"), F.col("_k.id").alias("key_id"),
-        F.lit(True).alias("reads"), F.col("_k.w").alias("writes"),
-    ).filter(F.col("key_id").isNotNull())
-
-
-def _first_conflict(t: Tables, reqs: DataFrame) -> int | None:
-    """Lowest request id that must not share a segment with some earlier request, or None."""
-    keys = _touched(t, reqs)
-    # Rows per key are the few requests naming one order, vehicle or delivery.
-    w = Window.partitionBy("key_type", "key_id").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-    keys = keys.withColumn("_prev_w", F.max(F.when(F.col("writes"), F.col("ord"))).over(w)).withColumn(
-        "_prev_r", F.max(F.when(F.col("reads"), F.col("ord"))).over(w)
-    )
-    hit = keys.filter((F.col("_prev_w") > F.col("ord")) | (F.col("writes") & (F.col("_prev_r") > F.col("ord"))))
-    max_d, max_i = max_id(t.deliveries, "delivery_id"), max_id(t.order_issues, "issue_id")
-    k = F.col("kind")
-    escalates = (k == "fail") & norm("failure_reason").isin("refused", "damaged_on_arrival")
-    n_assign, n_escalate = reqs.agg(F.count_if(k == "assign"), F.count_if(escalates)).first()
-    known_d = t.deliveries.select("delivery_id", F.lit(True).alias("_dk"))
-    issues = t.order_issues.select(
-        "issue_id", F.lit(True).alias("_ik"), norm("severity").alias("_sev"), F.col("delivery_id").alias("_idl")
-    )
-    r = reqs.join(known_d, "delivery_id", "left").join(issues, "issue_id", "left")
-    # Only ids that earlier requests of the log could still create count as "new".
-    flags = r.select(
-        "request_id",
-        (k == "assign").alias("_creates_d"),
-        (k.isin("fail", "complete") & F.col("_dk").isNull()
-         & F.col("delivery_id").between(max_d + 1, max_d + n_assign)).alias("_reads_new_d"),
-        ((k == "fail") & norm("failure_reason").isin(*FAILURE_REASONS)).alias("_books"),
-        ((k == "resolve") & F.col("_ik").isNotNull() & (norm("resolution") == "refund")
-         & F.col("_sev").isin("high", "critical") & F.col("_idl").isNotNull()).alias("_refund"),
-        escalates.alias("_creates_i"),
-        ((k == "resolve") & F.col("_ik").isNull()
-         & F.col("issue_id").between(max_i + 1, max_i + n_escalate)).alias("_reads_new_i"),
-    )
-    g = flags.agg(
-        F.min(F.when(F.col("_reads_new_d"), F.col("request_id"))).alias("rd"),
-        F.min(F.when(F.col("_refund"), F.col("request_id"))).alias("rf"),
-        F.min(F.when(F.col("_reads_new_i"), F.col("request_id"))).alias("ri"),
-        F.min(F.when(F.col("_creates_d"), F.col("request_id"))).alias("cd"),
-        F.min(F.when(F.col("_creates_i"), F.col("request_id"))).alias("ci"),
-    ).first()
-    # Creations or bookings that come after an earlier request applied later in the fixed order.
-    # Nor can the order and vehicle of a delivery or issue be known before it is stored.
-    orders = [("_creates_d", g.rd), ("_books", g.rf), ("_creates_i", g.ri), ("_reads_new_d", g.cd), ("_reads_new_i", g.ci)]
-    after = [F.col(flag) & (F.col("request_id") > first) for flag, first in orders if first is not None]
-    late = flags.filter(reduce(Column.__or__, after, F.lit(False))).select("request_id")
-    first = hit.select("request_id").unionByName(late).agg(F.min("request_id")).first()[0]
-    return None if first is None else int(first)
-
-
 def _outcomes(kind: str, applied: mutations.Applied) -> DataFrame:
     col = "outcome" if kind in ("fail", "resolve") else "code"
     return applied.outcomes.select("request_id", F.lit(kind).alias("kind"), F.col(col).alias("outcome"))
 
 
 def _apply_segment(t: Tables, seg: DataFrame, kinds: set[str], as_of: str | None) -> tuple[Tables, list[DataFrame]]:
-    """Apply one conflict-free segment kind by kind; changed tables are materialised once, at the
-    end of the segment, which cuts the plan before the next segment builds on it."""
+    """Apply requests kind by kind, which equals request order where no two kinds share a row;
+    changed tables are materialised once, at the end."""
     outs = []
     changed: set[str] = set()
     ops = {
@@ -229,22 +138,143 @@ def replay(t: Tables, reqs: DataFrame, as_of: str | None = None) -> Replay:
     unknown = r.filter(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))).select(
         "request_id", "kind", F.lit(None).cast(StringType()).alias("outcome")
     )
-    order = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
-    pending = stable(r.filter(F.col("kind").isin(*KINDS)).withColumn("ord", F.element_at(order, F.col("kind"))))
-    requests, before = pending, concerned_rows(t, pending)
-    t = before
-    outs: list[DataFrame] = [unknown]
-    while not pending.isEmpty():
-        cut = _first_conflict(t, pending)
-        seg = pending if cut is None else pending.filter(F.col("request_id") < cut)
-        kinds = {row[0] for row in seg.select("kind").distinct().collect()}
-        t, seg_outs = _apply_segment(t, seg, kinds, as_of)
-        outs.extend(seg_outs)
-        if cut is None:
-            break
-        pending = stable(pending.filter(F.col("request_id") >= cut))
-    result = outs[0]
-    for o in outs[1:]:
-        result = result.unionByName(o)
-    return Replay(requests, before, t, result)
-
+    requests = stable(r.filter(F.col("kind").isin(*KINDS)))
+    before = concerned_rows(t, requests)
+    kinds = {row[0] for row in requests.select("kind").distinct().collect()}
+    if len(kinds) > 1:
+        after, outs = _apply_mixed(before, requests, as_of)
+    else:
+        after, outs = _apply_segment(before, requests, kinds, as_of)
+    return Replay(requests, before, after, reduce(DataFrame.unionByName, outs, unknown))
+
+
+def _apply_mixed(t: Tables, reqs: DataFrame, as_of: str | None) -> tuple[Tables, list[DataFrame]]:
+    """Apply the log until the deliveries that it both creates and names stay the same."""
+    named = stable(t.deliveries.limit(0).withColumn("made_by", F.lit(None).cast(LongType())))
+    visited = reqs.filter(F.col("kind").isin("fail", "complete")).select("delivery_id")
+    while True:
+        one = _Pass(t, reqs, named, as_of)
+        made = one.assigned.outcomes.filter(F.col("code") == "ok").select("delivery_id", F.col("request_id").alias("made_by"))
+        found = stable(
+            one.assigned.tables["deliveries"].join(made, "delivery_id").join(visited, "delivery_id", "left_semi")
+            .select(*named.columns)
+        )
+        if found.exceptAll(named).isEmpty() and named.exceptAll(found).isEmpty():
+            return one.result()
+        named = found
+
+
+def _ids_once_made(reqs: DataFrame, column: str, made: DataFrame) -> DataFrame:
+    """Requests with ``column`` NULL where it names a row that only a later request makes."""
+    j = reqs.join(made.select(column, "made_by"), column, "left")
+    known = F.col("made_by").isNull() | (F.col("made_by") < F.col("request_id"))
+    return j.withColumn(column, F.when(known, F.col(column))).select(*reqs.columns)
+
+
+def _last_before(rows: DataFrame, changes: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the last request of ``changes`` before each row's own that has the same ``key``."""
+    both = rows.unionByName(changes.select("request_id", key, F.col("request_id").alias("_change")), allowMissingColumns=True)
+    # Requests naming one delivery or vehicle are few; the window sees those only.
+    earlier = Window.partitionBy(key).orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    return both.withColumn(name, F.max("_change").over(earlier)).filter(F.col("_change").isNull()).drop("_change")
+
+
+class _Pass:
+    """The log applied once, with the deliveries ``named`` by its requests taken as made by the requests ``made_by``."""
+
+    def __init__(self, t: Tables, reqs: DataFrame, named: DataFrame, as_of: str | None):
+        self.t, self.as_of = t, as_of
+        of = {kind: reqs.filter(F.col("kind") == kind) for kind in KINDS}
+        known = t.replace(deliveries=t.deliveries.unionByName(named.drop("made_by")))
+        places = known.deliveries.select("delivery_id", "order_id", "vehicle_id")
+
+        self.failed = workflows.smart_reschedule(known, _ids_once_made(of["fail"], "delivery_id", named), as_of)
+        self.fails = stable(self.failed.outcomes.select("request_id", "delivery_id", "outcome"))
+        given_up = self.fails.filter(F.col("outcome") == "RETURNED").select("request_id", "delivery_id")
+        completions = _last_before(_ids_once_made(of["complete"], "delivery_id", named), given_up, "delivery_id", "failed_by")
+        self.completes = stable(mutations.complete_deliveries(known, completions, as_of).outcomes)
+
+        escalated = self.fails.filter(F.col("outcome") == "ESCALATED").select(F.col("request_id").alias("made_by"))
+        issues = mutations.with_new_ids(escalated, [F.col("made_by")], "issue_id", max_id(t.order_issues, "issue_id"))
+        known = known.replace(**{name: self.failed.tables[name] for name in ("order_issues", "expenses")})
+        self.resolved = workflows.resolve_issues(known, _ids_once_made(of["resolve"], "issue_id", issues), as_of)
+        self.resolves = stable(self.resolved.outcomes)
+
+        # Deliveries that end, orders that are sent back, and the order in which it happens.
+        ends = given_up.withColumn("status", F.lit("failed")).unionByName(
+            self.completes.filter(F.col("code") != "not_found")
+            .select("request_id", "delivery_id", F.when(F.col("code") == "completed", "delivered").alias("status"))
+        )
+        self.ends = stable(ends.join(places, "delivery_id"))
+        back = _ids_once_made(of["resolve"], "issue_id", issues).filter(norm("resolution").isin("refund", "resend"))
+        self.sent_back = stable(back.select("request_id", "issue_id").join(
+            known.order_issues.select("issue_id", "order_id"), "issue_id").select("request_id", "order_id"))
+        self.assigned = workflows.assign_deliveries(t, self._assignments(of["assign"], named), as_of)
+        self.assigns = stable(self.assigned.outcomes)
+        self.assigned.outcomes = self.assigns
+
+    def _assignments(self, reqs: DataFrame, named: DataFrame) -> DataFrame:
+        """Assignment requests with what other kinds did before them (``workflows.CHANGED_MEANWHILE``)."""
+        moves = self.ends.filter(F.col("status").isNotNull())
+        gone = moves.select("request_id", "order_id").unionByName(self.sent_back)
+        gone = gone.groupBy("order_id").agg(F.min("request_id").alias("_gone"))
+        end = self.ends.groupBy("delivery_id").agg(F.min("request_id").alias("_end"))
+        trips = self.t.deliveries.filter(is_in("status", "scheduled", "in_progress")).join(end, "delivery_id", "left")
+        days = trips.groupBy("vehicle_id", "scheduled_date").agg(F.max(F.coalesce("_end", F.lit(workflows.NEVER))).alias("_free"))
+        made = named.join(end, "delivery_id").select(F.col("made_by").alias("request_id"), F.col("_end").alias("ends_by"))
+        r = _last_before(reqs, moves, "vehicle_id", "freed_by")
+        r = r.join(gone, "order_id", "left").join(days, ["vehicle_id", "scheduled_date"], "left").join(made, "request_id", "left")
+        return r.withColumns({
+            "order_gone": F.coalesce(F.col("_gone") < F.col("request_id"), F.lit(False)),
+            "freed_by": F.coalesce("freed_by", F.lit(workflows.STORED)),
+            "day_free": F.coalesce(F.col("_free") < F.col("request_id"), F.lit(False)),
+            "ends_by": F.coalesce("ends_by", F.lit(workflows.NEVER)),
+        })
+
+    def result(self) -> tuple[Tables, list[DataFrame]]:
+        """The concerned rows as the log leaves them, and the outcomes."""
+        moves = self.ends.filter(F.col("status").isNotNull())
+        taken = self.assigned.tables["deliveries"].join(
+            self.assigns.filter(F.col("code") == "ok").select("request_id", "delivery_id"), "delivery_id")
+        trips = self.ends.groupBy("delivery_id").agg(
+            F.max_by(F.when(F.col("status") == "failed", "failed").otherwise("completed"), "request_id").alias("status"),
+            F.bool_or(F.coalesce(F.col("status") != "failed", F.lit(True))).alias("_done"),
+        )
+        deliveries = mutations.join_update(self.assigned.tables["deliveries"], "delivery_id", trips.select("delivery_id", "status"))
+        deliveries = mutations.join_update(deliveries, "delivery_id", trips.filter("_done").select(
+            "delivery_id", as_of_ts(self.as_of).alias("actual_delivery_time")))
+        vehicles = moves.select("request_id", "vehicle_id", F.lit("available").alias("availability")).unionByName(
+            taken.select("request_id", "vehicle_id", F.lit("in_use").alias("availability")))
+        vehicles = vehicles.groupBy("vehicle_id").agg(F.max_by("availability", "request_id").alias("availability"))
+        tables = {
+            "deliveries": deliveries, "parcel_orders": mutations.set_order_status(self.t.parcel_orders, self._order_status(
+                moves.select("request_id", "order_id", "status").unionByName(
+                    taken.select("request_id", "order_id", F.lit("assigned").alias("status"))))),
+            "vehicles": mutations.join_update(self.t.vehicles, "vehicle_id", vehicles),
+            "delivery_attempts": self.failed.tables["delivery_attempts"], "order_issues": self.resolved.tables["order_issues"],
+            "delivery_rescheduled": self.failed.tables["delivery_rescheduled"], "expenses": self._expenses(),
+        }
+        outs = {"assign": (self.assigns, "code"), "fail": (self.fails, "outcome"), "complete": (self.completes, "code"),
+                "resolve": (self.resolves, "outcome")}
+        return self.t.replace(**{name: stable(rows) for name, rows in tables.items()}), [
+            df.select("request_id", F.lit(kind).alias("kind"), F.col(column).alias("outcome")) for kind, (df, column) in outs.items()]
+
+    def _order_status(self, moves: DataFrame) -> DataFrame:
+        """(order_id, status) of the orders that change: an order sent back is returned unless it is delivered by then."""
+        last = moves.groupBy("order_id").agg(F.max("request_id").alias("_at"), F.max_by("status", "request_id").alias("_moved"))
+        back = self.sent_back.groupBy("order_id").agg(F.max("request_id").alias("_back"))
+        j = self.t.parcel_orders.select("order_id", is_in("status", "delivered", "returned").alias("_closed")).join(
+            last.join(back, "order_id", "full"), "order_id")
+        returned = F.when(F.col("_at").isNull(), F.col("_back").isNotNull() & ~F.col("_closed")).otherwise(
+            (F.col("_back") > F.col("_at")) & (F.col("_moved") != "delivered"))
+        return j.select("order_id", F.when(returned, "returned").otherwise(F.col("_moved")).alias("status")).filter("status IS NOT NULL")
+
+    def _expenses(self) -> DataFrame:
+        """Expenses with the ids that they get in request order; the workflows number failed trips first, then refunds."""
+        booked = self.fails.filter(F.col("outcome") != "ERROR").select("request_id", F.lit(0).alias("_turn")).unionByName(
+            self.resolves.filter("expense_booked").select("request_id", F.lit(1).alias("_turn")))
+        base = max_id(self.t.expenses, "expense_id")
+        booked = mutations.with_new_ids(booked, [F.col("_turn"), F.col("request_id")], "expense_id", base)
+        booked = mutations.with_new_ids(booked, [F.col("request_id")], "_id", base)
+        rows = self.resolved.tables["expenses"].join(booked.select("expense_id", "_id"), "expense_id", "left")
+        return rows.withColumn("expense_id", F.coalesce("_id", "expense_id")).select(*SCHEMAS["expenses"].names)

@@ -83,6 +83,29 @@ def test_segmented_log_equals_one_at_a_time(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
+def test_requests_that_wait_for_each_other_take_one_pass(spark, monkeypatch):
+    n, passes = 12, []
+    order = {"customer_id": 1, "category_id": 1, "order_date": ts("2025-06-26 10:00:00"), "declared_value_vnd": 1000}
+    t = bundle(
+        spark, order_categories=CATEGORIES, customers=[{"customer_id": 1}],
+        parcel_orders=[{"order_id": o, "status": "pending" if o <= n else "assigned", **order} for o in range(1, 2 * n + 1)],
+        vehicles=[{"vehicle_id": 1, "vehicle_type": "van", "availability": "in_use", "can_carry_fragile": True}],
+        deliveries=[{"delivery_id": o, "order_id": o + n, "vehicle_id": 1, "scheduled_date": day("2025-06-27"),
+                     "status": "in_progress"} for o in range(1, n + 1)])
+    # Each completion frees the only vehicle for the assignment after it.
+    reqs = table(spark, "action_requests", [
+        row for o in range(1, n + 1) for row in (
+            {"request_id": 2 * o, "kind": "complete", "delivery_id": o},
+            {"request_id": 2 * o + 1, "kind": "assign", "order_id": o, "vehicle_id": 1, "driver_name": "D",
+             "scheduled_date": day(f"2025-07-{o:02}")})])
+    assign = command_log.workflows.assign_deliveries
+    monkeypatch.setattr(command_log.workflows, "assign_deliveries", lambda *a, **k: passes.append(1) or assign(*a, **k))
+    after, outcomes = command_log.apply_requests(t, reqs, AS_OF)
+    assert {r.outcome for r in outcomes.collect()} == {"completed", "ok"}
+    assert after.vehicles.first().availability == "in_use" and after.deliveries.count() == 2 * n
+    assert len(passes) == 1
+
+
 def test_request_stream_restarts_without_repeating_effects(spark):
     import tempfile
 
