@@ -51,12 +51,12 @@ def rating_average(scores: list[Column]) -> Column:
     return F.round(total.cast(DecimalType(10, 0)) / F.lit(3), 2).cast(DecimalType(3, 2))
 
 
-def score_ratings(ratings: DataFrame) -> DataFrame:
-    """Validate scores (1-5, NULL taking default 5) and derive each rating's average score."""
+def score_ratings(ratings: DataFrame, *kept: str) -> DataFrame:
+    """Validate scores (1-5, NULL taking default 5) and derive each rating's average score; ``kept`` columns stay."""
     filled = [F.coalesce(F.col(s), F.lit(5)) for s in SCORES]
     bad = reduce(lambda a, b: a | b, [~c.between(1, 5) for c in filled])
     return ratings.select(
-        "rating_id", "delivery_id",
+        "rating_id", "delivery_id", *kept,
         F.when(bad, F.lit(None)).otherwise(rating_average(filled)).cast(DecimalType(3, 2)).alias("average_score"),
         F.when(bad, F.lit("score_out_of_range")).alias("violation"),
     )
@@ -253,16 +253,16 @@ def unique_losers(table: str, rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
-def positioned(df: DataFrame) -> DataFrame:
-    """Distinct rows with ``_pos``, the position of the first copy in scan (file) order."""
-    cols = df.columns
-    return df.withColumn("_pos", F.monotonically_increasing_id()).groupBy(*cols).agg(F.min("_pos").alias("_pos"))
+def row_hash(df: DataFrame) -> Column:
+    """A hash of the whole row; it tells a NULL from the same text one column further."""
+    return F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
 
 
 def key_positions(df: DataFrame, table: str) -> DataFrame:
-    """As :func:`positioned`, with only the id and key columns; a hash tells rows apart."""
+    """Distinct rows with only the id and key columns, and ``_pos``, the position of the first copy in
+    scan (file) order; a hash tells rows apart."""
     columns = list(dict.fromkeys([PRIMARY_KEYS[table], *(c for key in UNIQUE_KEYS.get(table, []) for c in key)]))
-    narrow = df.select(*columns, F.xxhash64(*df.columns).alias("_row"), F.monotonically_increasing_id().alias("_pos"))
+    narrow = df.select(*columns, row_hash(df).alias("_row"), F.monotonically_increasing_id().alias("_pos"))
     return narrow.groupBy(*columns, "_row").agg(F.min("_pos").alias("_pos"))
 
 

@@ -23,12 +23,12 @@ from lastmile.operators.quality import (
     canonical_enums,
     column_violation,
     fill_defaults,
-    positioned,
     rating_average,
+    row_hash,
     unique_losers,
 )
-from lastmile.schema import DOMAIN_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS
-from lastmile.sources.store import new_run_dir
+from lastmile.schema import DOMAIN_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS
+from lastmile.sources.store import new_run_dir, stable
 from lastmile.sources.tables import read_tables
 
 
@@ -41,34 +41,72 @@ def _first_lost_key(table: str, rows: DataFrame) -> DataFrame:
     ).select("row_id", "_pos", F.concat(F.lit("duplicate:"), F.col("_k.key_name")).alias("dup_violation"))
 
 
-def validate_table(table: str, raw: DataFrame, accepted_parents: dict[str, DataFrame],
-                   all_orders: DataFrame | None, as_of: str | None = None) -> DataFrame:
-    """Distinct rows of ``table`` after defaults, with the first ``violation`` (NULL when accepted)."""
+LOOKUP = ["_id", "_row", "_copies"]
+"""How a rejected or repeated row is found again among the whole rows."""
+
+
+def _filled(table: str, raw: DataFrame, as_of: str | None) -> DataFrame:
+    """Rows after defaults, with ``_id`` and ``_row``, which exact copies share."""
+    marked = raw.withColumns({"_id": F.coalesce(PRIMARY_KEYS[table], F.lit(0)), "_row": row_hash(raw)})
+    return fill_defaults(table, marked, as_of)
+
+
+def _verdicts(table: str, filled: DataFrame, accepted_parents: dict[str, DataFrame], all_orders: DataFrame | None) -> DataFrame:
+    """The first ``violation`` (NULL when accepted) of each distinct row and its number of ``_copies``.
+
+    Only ids, keys and what the rules found in the row itself are moved between tasks, never whole rows.
+    """
     pk = PRIMARY_KEYS[table]
-    rows = fill_defaults(table, positioned(raw), as_of)
     checks = [column_violation(table)]
     if table == "parcel_orders":
         checks.append(F.when(F.col("deadline_date") <= F.col("order_date"), F.lit("deadline_not_after_order")))
-    if table == "deliveries":
-        days = all_orders.select("order_id", F.to_date("order_date").alias("_order_day")).dropDuplicates(["order_id"])
-        rows = rows.join(days, "order_id", "left")
-        checks.append(F.when(F.col("scheduled_date") < F.col("_order_day"), F.lit("scheduled_before_order_day")))
     if table == "delivery_ratings":
         bad = reduce(lambda a, b: a | b, [~F.col(s).between(1, 5) for s in SCORES])
         checks.append(F.when(bad, F.lit("score_out_of_range")))
-    dups = _first_lost_key(table, rows).withColumnRenamed("row_id", pk)
-    rows = rows.join(dups, [pk, "_pos"], "left")
-    checks.append(F.col("dup_violation"))
+    keys = [pk, *(c for key in UNIQUE_KEYS.get(table, []) for c in key), *(c for child, c, _ in FOREIGN_KEYS if child == table)]
+    if table == "deliveries":
+        keys.append("scheduled_date")
+    keys = list(dict.fromkeys(keys))
+    rows = filled.select("_id", "_row", *keys, F.coalesce(*checks, F.lit(None)).cast(StringType()).alias("_own"),
+                         F.monotonically_increasing_id().alias("_pos"))
+    rows = rows.groupBy("_id", "_row").agg(
+        *[F.first(c).alias(c) for c in [*keys, "_own"]], F.min("_pos").alias("_pos"), F.count(F.lit(1)).alias("_copies"))
+    rows, late = stable(rows), []
+    if table == "deliveries":
+        days = all_orders.select("order_id", F.to_date("order_date").alias("_order_day")).dropDuplicates(["order_id"])
+        rows = rows.join(days, "order_id", "left")
+        late.append(F.when(F.col("scheduled_date") < F.col("_order_day"), F.lit("scheduled_before_order_day")))
+    orphans = []
     for child, column, parent in FOREIGN_KEYS:
         if child != table:
             continue
         flag = f"_has_{column}"
         ids = accepted_parents[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column)).distinct()
         rows = rows.join(ids.withColumn(flag, F.lit(True)), column, "left")
-        checks.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{column}")))
-    violation = F.coalesce(*checks).cast(StringType())
-    cols = [f.name for f in SCHEMAS[table].fields]
-    return rows.select(*cols, "_pos", violation.alias("violation"))
+        orphans.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{column}")))
+    dups = _first_lost_key(table, rows).withColumnRenamed("row_id", pk)
+    rows = rows.join(dups, [pk, "_pos"], "left")
+    violation = F.coalesce("_own", *late, "dup_violation", *orphans).cast(StringType())
+    rows = rows.withColumn("violation", violation)
+    # Ordinary rows are never looked up, so their hash is not stored.
+    special = F.col("violation").isNotNull() | (F.col("_copies") > 1)
+    return rows.select(F.col(pk).alias("row_id"), "violation", *[F.when(special, F.col(c)).alias(c) for c in LOOKUP])
+
+
+def _judged(filled: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Distinct rows with their ``violation``. Only rejected and repeated rows are looked up."""
+    special = verdicts.filter(F.col("_row").isNotNull()).select("violation", *LOOKUP)
+    rows = filled.join(special, ["_id", "_row"], "left")
+    repeated = F.coalesce(F.col("_copies") > 1, F.lit(False))
+    once = rows.filter(~repeated).unionByName(rows.filter(repeated).dropDuplicates(["_id", "_row"]))
+    return once.drop("_id", "_row", "_copies")
+
+
+def validate_table(table: str, raw: DataFrame, accepted_parents: dict[str, DataFrame],
+                   all_orders: DataFrame | None, as_of: str | None = None) -> DataFrame:
+    """Distinct rows of ``table`` after defaults, with the first ``violation`` (NULL when accepted)."""
+    filled = _filled(table, raw, as_of)
+    return _judged(filled, stable(_verdicts(table, filled, accepted_parents, all_orders)))
 
 
 def _accepted_form(table: str, ok: DataFrame) -> DataFrame:
@@ -92,18 +130,19 @@ def ingest_domain_tables(spark: SparkSession, source: str, out_dir: str | None =
     t = read_tables(spark, source, fmt)
     accepted: dict[str, DataFrame] = {}
     for table in DOMAIN_TABLES:
-        checked = validate_table(table, t.table(table), accepted, t.table("parcel_orders"), as_of)
-        checked.write.parquet(f"{out_dir}/checked/{table}")
-        checked = spark.read.parquet(f"{out_dir}/checked/{table}")
-        ok = _accepted_form(table, checked.filter(F.col("violation").isNull()).drop("violation", "_pos"))
+        filled = _filled(table, t.table(table), as_of)
+        verdicts = _verdicts(table, filled, accepted, t.table("parcel_orders"))
+        verdicts.write.parquet(f"{out_dir}/checked/{table}")
+        checked = _judged(filled, spark.read.parquet(f"{out_dir}/checked/{table}"))
+        ok = _accepted_form(table, checked.filter(F.col("violation").isNull()).drop("violation"))
         ok.write.parquet(f"{out_dir}/tables/{table}")
         accepted[table] = spark.read.parquet(f"{out_dir}/tables/{table}")
-        checked.filter(F.col("violation").isNotNull()).drop("_pos").write.parquet(f"{out_dir}/quarantine/{table}")
+        checked.filter(F.col("violation").isNotNull()).write.parquet(f"{out_dir}/quarantine/{table}")
     summary = reduce(
         DataFrame.unionByName,
         [
             spark.read.parquet(f"{out_dir}/checked/{name}").select(
-                F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("row_id"), "violation"
+                F.lit(name).alias("table_name"), "row_id", "violation"
             )
             for name in DOMAIN_TABLES
         ],
@@ -148,7 +187,7 @@ def bulk_load(t, table: str, rows: DataFrame, mode: str = "append", as_of: str |
         stored = current.select(F.col(pk), F.lit(True).alias("_stored")).distinct()
         loaded = loaded.join(stored, pk, "left").filter(F.col("_stored").isNull() | F.col("violation").isNotNull())
         loaded = loaded.drop("_stored")
-    ok = _accepted_form(table, loaded.filter(F.col("violation").isNull()).drop("violation", "_pos"))
+    ok = _accepted_form(table, loaded.filter(F.col("violation").isNull()).drop("violation"))
     version = current.unionByName(ok.select(*current.columns)) if mode == "append" else ok
     outcomes = loaded.select(F.col(pk).alias("row_id"), "violation")
     return Applied(outcomes, {table: version})
