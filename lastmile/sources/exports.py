@@ -7,7 +7,7 @@ No extract is funnelled into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -37,14 +37,12 @@ def report_extracts(t: Tables) -> dict[str, tuple[DataFrame, list]]:
     issues = t.order_issues.withColumn("_sev", enum_rank("severity", SEVERITY))
     # Unknown severities rank below 'low' when sorting critical first.
     issues = issues.withColumn("_sev", F.when(d("_sev") > len(SEVERITY), 0).otherwise(d("_sev")))
-    ratings = t.delivery_ratings.join(
-        quality.score_ratings(t.delivery_ratings).select("rating_id", "average_score"), "rating_id", "left"
-    )
+    ratings = quality.score_ratings(t.delivery_ratings, *t.delivery_ratings.columns[2:]).drop("violation")
     return {
         "orders": (orders, [d("order_date").desc_nulls_last(), d("order_id")]),
         "deliveries": (deliveries, [d("scheduled_date").desc_nulls_last(), d("delivery_id")]),
-        "expenses": (t.expenses, [d("expense_date").desc_nulls_last(), d("expense_id")]),
-        "attempts": (t.delivery_attempts, [d("attempt_time").desc_nulls_last(), d("attempt_id")]),
+        "expenses": (t.table("expenses"), [d("expense_date").desc_nulls_last(), d("expense_id")]),
+        "attempts": (t.table("delivery_attempts"), [d("attempt_time").desc_nulls_last(), d("attempt_id")]),
         "cost_per_order": (views.cost_per_order(t), [d("total_expense_vnd").desc_nulls_last(), d("order_id")]),
         "vehicles": (reports.vehicle_utilisation(t), [d("delivery_count").desc_nulls_last(), d("vehicle_id")]),
         "issues": (issues, [d("_sev").desc(), d("reported_at").desc_nulls_last(), d("issue_id")]),
@@ -58,6 +56,11 @@ CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 EXPORT_RESULT = StructType([StructField("extract", StringType()), StructField("rows_written", LongType())])
 
 
+def distinct_in_order(df: DataFrame, order: list) -> DataFrame:
+    """Distinct rows in ``order``. Copies share their place in it, so they meet in one range: rows are shuffled once."""
+    return df.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+
+
 def export_reports(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """Write each non-empty extract to ``out_dir/<extract>`` as CSV with a header, in its sort order.
 
@@ -65,11 +68,14 @@ def export_reports(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """
     counts = []
     for name, (df, order) in report_extracts(t).items():
-        rows = df.distinct() if name not in ("cost_per_order", "vehicles") else df
-        n = rows.count()
-        if n:
-            rows.orderBy(*order).drop("_sev").write.options(**CSV_OPTIONS).csv(f"{out_dir}/{name}")
-        counts.append((name, n))
+        # Only ids are read to see whether there is a row.
+        if df.select(df.columns[0]).isEmpty():
+            counts.append((name, 0))
+            continue
+        written = Observation()
+        rows = distinct_in_order(df, order).drop("_sev").observe(written, F.count(F.lit(1)).alias("n"))
+        rows.write.options(**CSV_OPTIONS).csv(f"{out_dir}/{name}")
+        counts.append((name, written.get["n"]))
     return spark.createDataFrame(counts, EXPORT_RESULT)
 
 

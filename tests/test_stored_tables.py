@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from conftest import CATEGORIES, bundle, day, table, ts
 from lastmile.operators import mutations, notifications, promises
-from lastmile.plans.ingest import bulk_load
+from lastmile.plans.ingest import bulk_load, ingest_domain_tables
+from lastmile.schema import DOMAIN_TABLES
 from lastmile.sources import exports, sql
 from lastmile.sources.tables import read_tables
 
@@ -108,3 +109,30 @@ def test_categories_come_from_csv_with_their_lists(spark, tmp_path):
     (tmp_path / "order_categories").mkdir()
     (tmp_path / "order_categories" / "a.csv").write_text('category_id,category_name,description,max_delivery_hours,requires_signature,requires_insurance,surcharge_rate,allowed_vehicle_types\n1,standard,,48,true,false,0.00,"van,truck"\n')
     assert read_tables(spark, str(tmp_path), "csv").order_categories.first().allowed_vehicle_types == ["van", "truck"]
+
+
+def test_extracts_shuffle_whole_rows_once(spark, tmp_path):
+    line = {"delivery_id": 1, "expense_type": "other", "amount": Decimal(3)}
+    table(spark, "expenses", [{"expense_id": n, "expense_date": day(f"2025-06-0{n}"), **line} for n in (1, 3, 2, 3)]).write.parquet(
+        str(tmp_path / "expenses"))
+    stored = spark.read.parquet(str(tmp_path / "expenses"))
+    rows = exports.distinct_in_order(stored, [F.col("expense_date").desc_nulls_last(), F.col("expense_id")])
+    assert [r.expense_id for r in rows.collect()] == [3, 2, 1]
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ingest_stores_whole_rows_once(spark, tmp_path):
+    base = {"phone_number": "09", "address": "Hue", "created_at": ts("2025-06-01")}
+    rows = {"customers": [{"customer_id": 1, "customer_name": "An", **base}, {"customer_id": 1, "customer_name": "An", **base},
+                          {"customer_id": 2, "customer_name": "Ba", "email": "x", **base}, {"customer_id": 2, "customer_name": "Ba", "ward": "x", **base},
+                          {"customer_id": 3, **base}]}
+    for name in DOMAIN_TABLES:
+        table(spark, name, rows.get(name, [])).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = tmp_path / "out"
+    found = ingest_domain_tables(spark, str(tmp_path), str(out))
+    assert sorted((r.row_id, r.violation or "") for r in found.collect()) == [
+        (1, ""), (2, ""), (2, "duplicate:customer_id"), (3, "not_null:customer_name")]
+    assert ids(spark.read.parquet(str(out / "tables" / "customers")), "customer_id") == [1, 2]
+    assert ids(spark.read.parquet(str(out / "quarantine" / "customers")), "customer_id") == [2, 3]
+    assert "address" not in spark.read.parquet(str(out / "checked" / "customers")).columns
